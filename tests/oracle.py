@@ -1,0 +1,48 @@
+"""Run reference SQL in DuckDB and compare its rows with a Spark DataFrame's."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("posts", "new_posts", "accounts", "categories", "stop_words")
+
+
+def duck_rows(folder: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if v != v else round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, str):
+        return v if v != "" else None
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def assert_same_rows(spark_df, folder: str, sql: str) -> None:
+    expected = normalized(duck_rows(folder, sql))
+    got = normalized(spark_df.collect())
+    missing = expected - got
+    extra = got - expected
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows only in SQL, e.g. {list(missing)[:2]}; "
+        f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:2]}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicflow.functions import text
+from topicflow.plans import sql_fragments as sqlf
 from topicflow.plans.training import stop_word_list
 from topicflow.sources.tables import Tables
 
@@ -51,3 +52,25 @@ def tokenize_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     words = stop_word_list(t.stop_words, text.UNICODE)
     return t.posts.select("post_id", text.terms("caption", words, text.UNICODE).alias("terms"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+TEXT_STRIP_DIGITS_SQL = """
+select post_id, regexp_replace(caption, '[0-9]', '', 'g') as stripped from posts
+"""
+
+TEXT_STRIP_SYMBOLS_SQL = """
+select post_id, regexp_replace(caption, '[^A-Za-z0-9_ \\t\\n\\v\\f\\r]', ' ', 'g') as blanked
+from posts
+"""
+
+TOKENIZE_SQL = f"""
+select post_id, {sqlf.ascii_tokens('caption')} as tokens from posts
+"""
+
+REMOVE_STOPWORDS_SQL = f"""
+select p.post_id, {sqlf.ascii_terms('p.caption')} as terms
+from posts p cross join {sqlf.EN_STOP_WORDS}
+"""

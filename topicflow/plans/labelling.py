@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.labels import LabelCodec
 from topicflow.operators import prepare
+from topicflow.plans import sql_fragments as sqlf
 from topicflow.session import fresh_path
 from topicflow.sources.tables import Tables
 
@@ -140,3 +141,85 @@ def duplicate_captions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("post_id").alias("n_posts"),
         F.countDistinct("account_id").alias("n_accounts"), F.countDistinct("code").alias("n_codes"))
     return grouped.where(F.col("n_rows") >= 2)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+LABEL_ENCODE_SQL = f"""
+select post_id, label, {sqlf.code_of('label')} as code, {sqlf.code_of('label')}::double as label_
+from posts
+"""
+
+LABEL_DECODE_SQL = f"""
+select post_id, label, {sqlf.name_of(sqlf.code_of('label'))} as label_name from posts
+"""
+
+DROP_INCOMPLETE_SQL = """
+select * from posts
+where post_id is not null and account_id is not null and posted_at is not null
+  and collected_at is not null and media_type is not null and location is not null
+  and caption is not null and label is not null
+"""
+
+SELECT_MODEL_INPUT_SQL = f"""
+select post_id, caption, {sqlf.code_of('label')} as code
+from posts where caption is not null and label is not null
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+select post_id, {sqlf.split_bucket('caption')} as bucket,
+       case when {sqlf.split_bucket('caption')} < 80 then 'train' else 'test' end as side
+from posts where caption is not null and label is not null
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+with s as (
+  select case when {sqlf.split_bucket('caption')} < 80 then 'train' else 'test' end as side,
+         {sqlf.code_of('label')} as code
+  from posts where caption is not null and label is not null)
+select side, {sqlf.name_of('s.code')} as label_name, count(*) as n_rows from s group by side, code
+"""
+
+RAW_LABEL_AUDIT_SQL = f"""
+select label, count(*) as n_rows, count(distinct post_id) as n_posts
+from posts where {sqlf.code_of('label')} = 0 group by label
+"""
+
+DEDUPE_POSTS_SQL = """
+select post_id, account_id, posted_at, collected_at, media_type, location, caption, label
+from (select *, row_number() over (
+        partition by post_id
+        order by collected_at desc, label desc nulls last, account_id desc nulls last,
+                 posted_at desc nulls last, media_type desc nulls last,
+                 location desc nulls last, caption desc nulls last) as r
+      from posts)
+where r = 1
+"""
+
+MAJORITY_BASELINE_SQL = f"""
+with s as (
+  select case when {sqlf.split_bucket('caption')} < 80 then 'train' else 'test' end as side,
+         {sqlf.code_of('label')} as code
+  from posts where caption is not null and label is not null),
+m as (select code from s where side = 'train' group by code
+      order by count(*) desc, code limit 1)
+select m.code, {sqlf.name_of('m.code')} as label_name, count(*) as n_test,
+       count(*) filter (where s.code = m.code) as n_correct,
+       count(*) filter (where s.code = m.code) / count(*) as accuracy
+from s cross join m where s.side = 'test' group by m.code
+"""
+
+CONFLICTING_LABELS_SQL = f"""
+with s as (select caption, {sqlf.code_of('label')} as code
+           from posts where caption is not null and label is not null)
+select caption, list_sort(list(distinct code)) as codes, count(*) as n_rows
+from s group by caption having count(distinct code) >= 2
+"""
+
+DUPLICATE_CAPTIONS_SQL = f"""
+select caption, count(*) as n_rows, count(distinct post_id) as n_posts,
+       count(distinct account_id) as n_accounts,
+       count(distinct case when label is not null then {sqlf.code_of('label')} end) as n_codes
+from posts where caption is not null group by caption having count(*) >= 2
+"""

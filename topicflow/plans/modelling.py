@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.text import UNICODE
 from topicflow.operators.models import MODEL_NAMES, NAIVE_BAYES
 from topicflow.operators.prepare import TRAIN
+from topicflow.plans import sql_fragments as sqlf
 from topicflow.plans.training import RunSettings, TrainingRun, training_run
 from topicflow.sources.tables import Tables
 
@@ -322,3 +323,18 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_evaluate_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The train-and-evaluate rows with the Unicode token profile."""
     return train_and_evaluate_rows(spark, tables_dir, RunSettings().with_profile(UNICODE))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the Naive Bayes jobs: the model written out as formulas.
+
+NAIVE_BAYES_SQL = f"""
+select post_id, true_code, predicted_code, probability from ({sqlf.NAIVE_BAYES_TEST})
+"""
+
+ACCURACY_SQL = f"""
+select 'naive_bayes' as model, count(*) as n_test,
+       count(*) filter (where predicted_code = true_code) as n_correct,
+       count(*) filter (where predicted_code = true_code) / count(*) as accuracy
+from ({sqlf.NAIVE_BAYES_TEST})
+"""

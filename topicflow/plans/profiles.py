@@ -16,6 +16,7 @@ from topicflow.functions.text import ASCII
 from topicflow.functions.text import terms as terms_expr
 from topicflow.functions.time import utc_day, whole_days_between
 from topicflow.operators.prepare import labelled_rows
+from topicflow.plans import sql_fragments as sqlf
 from topicflow.plans.modelling import dominant_code_profile
 from topicflow.plans.training import stop_word_list
 from topicflow.sources.tables import Tables
@@ -138,3 +139,55 @@ def top_terms_approx_new_posts(spark: SparkSession, tables_dir: str, k: int = 10
         F.col("candidate").isNotNull() & (F.col("n") >= F.col("total") * support))
     return kept.orderBy(F.desc("n"), F.asc("candidate")).limit(k).select(
         F.col("candidate").alias("term"), F.col("n").alias("approx_count"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the exact jobs above return, over views named after the tables.
+
+ACCOUNT_CATEGORY_PROFILE_SQL = f"""
+with s as (select account_id, {sqlf.code_of('label')} as code
+           from posts where caption is not null and label is not null),
+pc as (select account_id, code, count(*) as n from s group by account_id, code),
+ranked as (select *, row_number() over (partition by account_id order by n desc, code) as r,
+                  sum(n) over (partition by account_id) as n_rows,
+                  count(*) over (partition by account_id) as n_codes
+           from pc)
+select r.account_id, a.handle, r.n_rows::bigint as n_rows,
+       {sqlf.name_of('r.code')} as dominant_name, r.n / r.n_rows as dominant_share,
+       r.n_codes::bigint as n_codes
+from ranked r left join accounts a on a.account_id = r.account_id where r.r = 1
+"""
+
+DAILY_CATEGORY_TREND_SQL = f"""
+with s as (select {sqlf.utc_date('posted_at')} as day, {sqlf.code_of('label')} as code
+           from posts
+           where caption is not null and label is not null and posted_at is not null)
+select day, {sqlf.name_of('s.code')} as label_name, count(*) as n_rows from s group by day, code
+"""
+
+LATE_ARRIVALS_SQL = """
+with d as (
+  select 'posts' as source, collected_at, posted_at from posts where posted_at is not null
+  union all
+  select 'new_posts', collected_at, posted_at from new_posts where posted_at is not null)
+select source,
+       floor((epoch_us(collected_at) - epoch_us(posted_at)) / 86400000000)::bigint as delay_days,
+       count(*) as n_rows
+from d group by all
+"""
+
+ORPHAN_POSTS_SQL = """
+with r as (select 'posts' as source, account_id, post_id from posts
+           union all select 'new_posts', account_id, post_id from new_posts)
+select source, account_id, count(*) as n_rows, count(distinct post_id) as n_posts
+from r where account_id not in (select account_id from accounts)
+group by source, account_id
+"""
+
+CAPTION_LENGTH_STATS_SQL = f"""
+with lt as ({sqlf.LABELLED_TERMS})
+select {sqlf.name_of('lt.code')} as label_name, count(*) as n_rows,
+       avg(length(caption)) as avg_chars, max(length(caption))::bigint as max_chars,
+       avg(len(terms)) as avg_terms, count(*) filter (where len(terms) = 0) as n_no_terms
+from lt group by code
+"""
