@@ -67,21 +67,25 @@ def tokens(c: Column | str, profile: str = ASCII) -> Column:
     return F.regexp_extract_all(strip_digits(lower_text(c)), F.lit(pattern), 0)
 
 
-def drop_stop_words(tokens_col: Column | str, words: Iterable[str]) -> Column:
+def drop_stop_words(tokens_col: Column | str, words: Iterable[str],
+                    ignore_case: bool = True) -> Column:
     """Remove tokens found in ``words``, keeping order and repeats.
 
     The list is inlined as a literal set, which Catalyst turns into a hash
-    lookup, so removal costs one probe per token and needs no join.
+    lookup, so removal costs one probe per token and needs no join. Tokens
+    that are lower case already can skip the per-token lower-casing.
     """
     vocabulary = sorted({w.lower() for w in words})
     if not vocabulary:
         return _col(tokens_col)
-    return F.filter(_col(tokens_col), lambda t: ~F.lower(t).isin(vocabulary))
+    if ignore_case:
+        return F.filter(_col(tokens_col), lambda t: ~F.lower(t).isin(vocabulary))
+    return F.filter(_col(tokens_col), lambda t: ~t.isin(vocabulary))
 
 
 def terms(c: Column | str, stop_words: Iterable[str], profile: str = ASCII) -> Column:
-    """A caption's terms: its tokens without stop words."""
-    return drop_stop_words(tokens(c, profile), stop_words)
+    """A caption's terms: its tokens without stop words (tokens are lower case already)."""
+    return drop_stop_words(tokens(c, profile), stop_words, ignore_case=False)
 
 
 def _bind(value: Column, body) -> Column:

@@ -79,10 +79,12 @@ class Featurizer:
 
     @classmethod
     def fit(cls, train: DataFrame, terms_column: str = "terms",
-            vocab_size: int = DEFAULT_VOCAB_SIZE) -> "Featurizer":
+            vocab_size: int = DEFAULT_VOCAB_SIZE, n_docs: int | None = None) -> "Featurizer":
+        """Fit on ``train`` (``n_docs`` is its row count, counted here when not given)."""
         if vocab_size > DRIVER_VOCAB_MAX:
             raise ValueError(f"vocab_size above {DRIVER_VOCAB_MAX} is not supported")
-        n_docs = train.count()
+        if n_docs is None:
+            n_docs = train.count()
         if n_docs == 0:
             raise ValueError("no training rows: cannot fit a vocabulary")
         vocab = fit_vocabulary(train, terms_column, vocab_size)

@@ -77,13 +77,21 @@ class TrainingRun:
             fold = F.floor(F.col("bucket") * settings.folds / 100)
             base = base.withColumn("side", F.when(fold == settings.holdout_fold, F.lit(TEST))
                                    .otherwise(F.lit(TRAIN)))
+        # Tokenised once and kept: the vocabulary, the vectors and the hold-out
+        # scoring all read these rows again.
         self.labelled = base.withColumn(
-            "terms", terms_expr("caption", self.stop_words, settings.profile))
+            "terms", terms_expr("caption", self.stop_words, settings.profile)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.labelled.where(F.col("side") == TRAIN)
         self.test = self.labelled.where(F.col("side") == TEST)
-        self.featurizer = Featurizer.fit(self.train, "terms", settings.vocab_size)
-        present = [r["code"] for r in self.train.select("code").distinct().collect()]
-        self.classes = ClassIndex.from_codes(present)
+        # Row count and codes present in one pass; the code set is bounded by the dictionary.
+        stats = self.train.agg(F.count(F.lit(1)).alias("n"),
+                               F.collect_set("code").alias("codes")).first()
+        if not stats["n"]:
+            self.labelled.unpersist()
+            raise ValueError("no training rows: cannot fit a vocabulary")
+        self.featurizer = Featurizer.fit(self.train, "terms", settings.vocab_size, stats["n"])
+        self.classes = ClassIndex.from_codes(stats["codes"])
         self.bundle = TopicModels(self.codec, self.classes, self.featurizer,
                                   self.stop_words, settings.profile)
         self._train_vectors: DataFrame | None = None
@@ -124,6 +132,7 @@ class TrainingRun:
         if self._train_vectors is not None:
             self._train_vectors.unpersist()
         self.featurizer.unpersist()
+        self.labelled.unpersist()
 
 
 _RUNS: dict[tuple, TrainingRun] = {}
