@@ -30,6 +30,13 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
                           code.cast("double").alias("label_"))
 
 
+def label_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled row's code cast to the floating-point training target ``label_``."""
+    t = Tables(spark, tables_dir)
+    rows = prepare.labelled_rows(t.posts, _codec(t))
+    return rows.select("post_id", "code", F.col("code").cast("double").alias("label_"))
+
+
 def label_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each posts row's label mapped to its code and back to the dictionary name."""
     t = Tables(spark, tables_dir)
@@ -151,6 +158,11 @@ select post_id, label, {sqlf.code_of('label')} as code, {sqlf.code_of('label')}:
 from posts
 """
 
+LABEL_CAST_SQL = f"""
+select post_id, {sqlf.code_of('label')} as code, {sqlf.code_of('label')}::double as label_
+from posts where caption is not null and label is not null
+"""
+
 LABEL_DECODE_SQL = f"""
 select post_id, label, {sqlf.name_of(sqlf.code_of('label'))} as label_name from posts
 """

@@ -16,6 +16,7 @@ classifier iterates over them many times.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -26,12 +27,42 @@ from topicflow.functions.labels import ClassIndex, LabelCodec
 from topicflow.functions.text import ASCII, PROFILE_STOP_LANGS, check_profile
 from topicflow.functions.text import terms as terms_expr
 from topicflow.operators.features import DEFAULT_VOCAB_SIZE, Featurizer
-from topicflow.operators.models import MODEL_NAMES, ModelSettings, TopicModels, estimator
+from topicflow.operators.models import (
+    DECISION_TREE,
+    MODEL_NAMES,
+    RANDOM_FOREST,
+    ModelSettings,
+    TopicModels,
+    estimator,
+)
+from topicflow.operators.sparse_trees import TreeSettings, fit_tree_model
 from topicflow.operators.prepare import TEST, TRAIN, labelled_rows, with_split
+from topicflow.session import fresh_path, work_dir
 from topicflow.sources.tables import Tables
 
 # A stop-word list longer than this is not a stop-word list; refuse to inline it.
 MAX_STOP_WORDS = 100_000
+# MLlib's tree learner may use at most this share of executor memory for its
+# dense binned copy of the training rows; larger inputs use the sparse learner.
+DENSE_TREE_MEMORY_FRACTION = 0.5
+
+_UNITS = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def _bytes(size: str) -> int:
+    size = size.strip().lower().rstrip("b")
+    if size and size[-1] in _UNITS:
+        return int(float(size[:-1]) * _UNITS[size[-1]])
+    return int(size)
+
+
+def executor_memory(spark: SparkSession) -> int:
+    """Total memory of the executors (the driver's in local mode), in bytes."""
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        return _bytes(conf.get("spark.driver.memory", "1g"))
+    per = _bytes(conf.get("spark.executor.memory", "1g"))
+    return per * max(int(conf.get("spark.executor.instances", "1")), 1)
 
 
 @dataclass(frozen=True)
@@ -95,6 +126,7 @@ class TrainingRun:
         self.bundle = TopicModels(self.codec, self.classes, self.featurizer,
                                   self.stop_words, settings.profile)
         self._train_vectors: DataFrame | None = None
+        self._tree_inputs: tuple[DataFrame, DataFrame] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -114,10 +146,60 @@ class TrainingRun:
                 .persist(StorageLevel.MEMORY_AND_DISK))
         return self._train_vectors
 
+    def tree_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """Distinct training rows ``(rid, label, m)`` and their non-zero entries ``(rid, f, w)``.
+
+        Identical rows (same post id, caption and code) are merged with their
+        multiplicity ``m``; the row key is (post id, caption hash). The rows are
+        checkpointed so their keys stay fixed while the trees grow.
+        """
+        if self._tree_inputs is None:
+            work_dir(self.spark)
+            rows = (self.train.groupBy("post_id", "caption", "code")
+                    .agg(F.count(F.lit(1)).alias("m"))
+                    .select(F.struct("post_id", F.xxhash64("caption", "code").alias("ch"))
+                            .alias("rid"),
+                            self.classes.to_index("code").cast("int").alias("label"),
+                            "m", "caption")
+                    .withColumn("terms", self.bundle.terms("caption"))
+                    .checkpoint(eager=True))
+            entries = self.featurizer.entries(rows, ["rid"]).where(F.col("weight") > 0).select(
+                "rid", F.col("term_index").alias("f"), F.col("weight").alias("w"))
+            self._tree_inputs = (rows.select("rid", "label", "m"), entries)
+        return self._tree_inputs
+
+    def tree_learner(self) -> str:
+        """The tree learner for this run: the setting, or the size rule for "auto"."""
+        choice = self.settings.models.tree_learner
+        if choice != "auto":
+            return choice
+        dense = self.featurizer.n_docs * self.featurizer.size * 4
+        return "mllib" if dense <= DENSE_TREE_MEMORY_FRACTION * executor_memory(self.spark) \
+            else "sparse"
+
+    def _fit_sparse_tree(self, name: str):
+        ms = self.settings.models
+        forest = name == RANDOM_FOREST
+        n_features = self.featurizer.size
+        tree_settings = TreeSettings(
+            max_depth=ms.tree_depth, max_bins=ms.max_bins, seed=ms.seed,
+            num_trees=ms.forest_trees if forest else 1, bootstrap=forest,
+            features_per_node=math.ceil(math.sqrt(n_features)) if forest else None)
+        cols = dict(featuresCol="features", labelCol="class_index",
+                    predictionCol=f"{name}_index", rawPredictionCol=f"{name}_raw",
+                    probabilityCol=f"{name}_prob")
+        rows, entries = self.tree_inputs()
+        return fit_tree_model(rows, entries, n_features, len(self.classes.codes),
+                              tree_settings, cols, fresh_path(self.spark, name))
+
     def fit(self, names=MODEL_NAMES) -> TopicModels:
         """Fit the named models that are not fitted yet; return the bundle."""
         for name in names:
-            if name not in self.bundle.models:
+            if name in self.bundle.models:
+                continue
+            if name in (DECISION_TREE, RANDOM_FOREST) and self.tree_learner() == "sparse":
+                self.bundle.models[name] = self._fit_sparse_tree(name)
+            else:
                 est = estimator(name, self.settings.models)
                 self.bundle.models[name] = est.fit(self.train_vectors())
         return self.bundle
