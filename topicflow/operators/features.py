@@ -38,10 +38,21 @@ BROADCAST_VOCAB_MAX = 1 << 20
 DRIVER_VOCAB_MAX = 1 << 22
 
 
+def _bag_entries(bagged: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per bag entry as column ``e``.
+
+    ``explode_outer`` plus a null filter rather than ``explode``: for
+    ``explode`` Catalyst infers a ``size(bag) > 0`` filter that would compute
+    each row's bag a second time.
+    """
+    return (bagged.select(*keep, F.explode_outer("bag").alias("e"))
+            .where(F.col("e").isNotNull()))
+
+
 def term_stats(rows: DataFrame, terms_column: str = "terms") -> DataFrame:
     """``(term, term_count, doc_freq)`` over all rows' term lists."""
     bagged = with_term_bag(rows.select(terms_column), terms_column)
-    return (bagged.select(F.explode("bag").alias("e"))
+    return (_bag_entries(bagged, [])
             .groupBy(F.col("e.term").alias("term"))
             .agg(F.sum("e.count").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")))
 
@@ -120,7 +131,7 @@ class Featurizer:
         known term produce nothing.
         """
         bagged = with_term_bag(rows.select(*keep, terms_column), terms_column)
-        exploded = bagged.select(*keep, F.explode("bag").alias("e")).select(
+        exploded = _bag_entries(bagged, keep).select(
             *keep, F.col("e.term").alias("term"), F.col("e.count").alias("count"))
         joined = exploded.join(self._vocab_side(), "term")
         return joined.select(*keep, "term_index", "count",

@@ -19,7 +19,7 @@ on the non-zero entries only:
   feature turns them into right-side totals; node totals (one row per
   node, broadcast) give the left side; Gini gain picks the best split per
   node. Rows then move to the child chosen by their value of the split
-  feature. The row state is checkpointed at every level to cut lineage.
+  feature. Each level's row state is written as a table, which cuts lineage.
 * **Forests.** Trees grow together, keyed by tree id. Bootstrap weights are
   Poisson(1) draws from a hash of (seed, tree, row, copy), and the feature
   subset of each node is a hash-seeded Bernoulli sample of about sqrt(V)
@@ -230,7 +230,8 @@ def _best_splits(state, binned, ts, totals, classes, n_tot, p_feature, seed,
         F.col("gain"), (-F.col("f")).alias("nf"), (-F.col("b")).alias("nb"))).alias("s"))
     best = best.select("tree", "heap", F.col("s.gain").alias("gain"),
                        (-F.col("s.nf")).alias("f"), (-F.col("s.nb")).alias("b"))
-    return (best.join(ts, "f")
+    # ``best`` holds one row per node (trees x 2^depth at most): broadcast it to the thresholds.
+    return (ts.join(F.broadcast(best), "f")
             .select("tree", "heap", "f", "gain",
                     F.element_at("ts", F.col("b") + 1).alias("threshold")))
 

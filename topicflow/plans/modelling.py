@@ -9,7 +9,6 @@ pass computes every model's counts, which are then unpivoted.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +19,7 @@ from topicflow.operators.models import MODEL_NAMES, NAIVE_BAYES
 from topicflow.operators.prepare import TRAIN
 from topicflow.plans import sql_fragments as sqlf
 from topicflow.plans.training import RunSettings, TrainingRun, training_run
+from topicflow.session import fresh_path
 from topicflow.sources.tables import Tables
 
 NB = (NAIVE_BAYES,)
@@ -293,18 +293,25 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
-    """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others."""
-    base = RunSettings()
-    parts = []
+    """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others.
+
+    Folds run one after another; each fold's four result rows are written to
+    a table under the work folder before its cached rows are released, so at
+    most one fold's training data is held at a time.
+    """
+    t = Tables(spark, tables_dir)
+    out = fresh_path(spark, "cross_validation")
     for fold in range(folds):
-        run = _run(spark, tables_dir, replace(base, holdout_fold=fold, folds=folds))
-        scored = run.score_test(MODEL_NAMES)
-        parts.append(comparison_of(scored).select(
-            "model", F.lit(fold).cast("int").alias("fold"), "n_test", "n_correct", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        settings = RunSettings(holdout_fold=fold, folds=folds)
+        run = TrainingRun(t.posts, t.categories, t.stop_words, settings)
+        try:
+            comparison_of(run.score_test(MODEL_NAMES)).select(
+                "model", F.lit(fold).cast("int").alias("fold"), "n_test", "n_correct",
+                "accuracy").write.mode("errorifexists").parquet(f"{out}/fold-{fold}")
+        finally:
+            run.release()
+    return spark.read.parquet(*[f"{out}/fold-{k}" for k in range(folds)]).select(
+        "model", "fold", "n_test", "n_correct", "accuracy")
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table, authors missing from ``accounts`` with their rows and distinct posts.
 
-    Rows are reduced to one per (table, account) before the anti join, so
-    the join sees one row per author whatever the skew of posting activity.
+    Counting is a keyed aggregation per (table, account); Catalyst applies the
+    anti join against ``accounts`` before it, as a broadcast when ``accounts``
+    is small and otherwise as a shuffle join whose hot keys AQE splits.
     """
     t = Tables(spark, tables_dir)
     per = (t.posts.select(F.lit("posts").alias("source"), "account_id", "post_id")
