@@ -9,6 +9,7 @@ pass computes every model's counts, which are then unpivoted.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -292,24 +293,32 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                       _ratio(F.col("r.n_agree"), F.col("n_rows")).alias("agree_rate"))
 
 
-def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5,
+                             parallelism: int = 5) -> DataFrame:
     """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others.
 
-    Folds run one after another; each fold's four result rows are written to
-    a table under the work folder before its cached rows are released, so at
-    most one fold's training data is held at a time.
+    Like MLlib's ``CrossValidator(parallelism=...)``, up to ``parallelism``
+    folds are fitted at once from driver threads, so their many small jobs
+    (one per optimiser step or tree level) overlap on the cluster. Each
+    fold's four result rows are written to a table under the work folder
+    before its cached rows are released.
     """
     t = Tables(spark, tables_dir)
     out = fresh_path(spark, "cross_validation")
-    for fold in range(folds):
-        settings = RunSettings(holdout_fold=fold, folds=folds)
-        run = TrainingRun(t.posts, t.categories, t.stop_words, settings)
+
+    def run_fold(fold: int) -> None:
+        run = TrainingRun(t.posts, t.categories, t.stop_words,
+                          RunSettings(holdout_fold=fold, folds=folds))
         try:
             comparison_of(run.score_test(MODEL_NAMES)).select(
                 "model", F.lit(fold).cast("int").alias("fold"), "n_test", "n_correct",
                 "accuracy").write.mode("errorifexists").parquet(f"{out}/fold-{fold}")
         finally:
             run.release()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+        for done in [pool.submit(run_fold, k) for k in range(folds)]:
+            done.result()
     return spark.read.parquet(*[f"{out}/fold-{k}" for k in range(folds)]).select(
         "model", "fold", "n_test", "n_correct", "accuracy")
 

@@ -9,7 +9,6 @@ gets a private temporary folder, which is what single-machine tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,16 +39,3 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder for one output of one run."""
     base = work_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") and os.path.isabs(local_path(path))
