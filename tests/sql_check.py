@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare its rows with a Spark DataFrame's."""
+"""Run check SQL in DuckDB and compare its rows with a Spark DataFrame's."""
 
 from __future__ import annotations
 

@@ -140,7 +140,10 @@ class TopicModels:
 
     # ------------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
-        """Write vocabulary, label mapping, settings and every model under ``path``."""
+        """Write vocabulary, label mapping, settings and every model under a new ``path``.
+
+        Fails if ``path`` already holds a bundle; nothing existing is replaced.
+        """
         spark = self.featurizer.table.sparkSession
         meta = {
             "codec": {"names": [list(p) for p in self.codec.names],
@@ -154,11 +157,11 @@ class TopicModels:
             "models": sorted(self.models),
         }
         (spark.createDataFrame([(json.dumps(meta),)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{path}/meta"))
+         .coalesce(1).write.mode("errorifexists").text(f"{path}/meta"))
         (self.featurizer.table.select("term", "term_index", "term_count", "doc_freq", "idf")
-         .write.mode("overwrite").parquet(f"{path}/vocabulary"))
+         .write.mode("errorifexists").parquet(f"{path}/vocabulary"))
         for name, model in self.models.items():
-            model.write().overwrite().save(f"{path}/models/{name}")
+            model.write().save(f"{path}/models/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModels":

@@ -54,7 +54,7 @@ def tokenize_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.posts.select("post_id", text.terms("caption", words, text.UNICODE).alias("terms"))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- check SQL
 # DuckDB statements of what the jobs above return, over views named after the tables.
 
 TEXT_STRIP_DIGITS_SQL = """

@@ -150,7 +150,7 @@ def duplicate_captions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("n_rows") >= 2)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- check SQL
 # DuckDB statements of what the jobs above return, over views named after the tables.
 
 LABEL_ENCODE_SQL = f"""

@@ -341,7 +341,7 @@ def train_and_evaluate_unicode(spark: SparkSession, tables_dir: str) -> DataFram
     return train_and_evaluate_rows(spark, tables_dir, RunSettings().with_profile(UNICODE))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- check SQL
 # DuckDB statements of the Naive Bayes jobs: the model written out as formulas.
 
 NAIVE_BAYES_SQL = f"""

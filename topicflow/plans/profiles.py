@@ -142,7 +142,7 @@ def top_terms_approx_new_posts(spark: SparkSession, tables_dir: str, k: int = 10
         F.col("candidate").alias("term"), F.col("n").alias("approx_count"))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- check SQL
 # DuckDB statements of what the exact jobs above return, over views named after the tables.
 
 ACCOUNT_CATEGORY_PROFILE_SQL = f"""

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the check SQL of the jobs.
 
-The reference SQL states, independently of Spark, what a job returns. It
+The check SQL states, independently of Spark, what a job returns. It
 runs over views named after the input tables (posts, new_posts, accounts,
 categories, stop_words). DuckDB lower-cases the dotted capital I without
 its combining dot, so the fragments spell that one mapping out to match
