@@ -108,18 +108,22 @@ class TrainingRun:
             fold = F.floor(F.col("bucket") * settings.folds / 100)
             base = base.withColumn("side", F.when(fold == settings.holdout_fold, F.lit(TEST))
                                    .otherwise(F.lit(TRAIN)))
-        # Tokenised once and kept: the vocabulary, the vectors and the hold-out
-        # scoring all read these rows again.
         self.labelled = base.withColumn(
-            "terms", terms_expr("caption", self.stop_words, settings.profile)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        self.train = self.labelled.where(F.col("side") == TRAIN)
+            "terms", terms_expr("caption", self.stop_words, settings.profile))
+        # The training side is read again by the vocabulary, the vectors and the
+        # trees, so it is tokenised once and kept, without the caption text (a hash
+        # stands in for it as a row key). The test side is a projection of the scan
+        # and is recomputed when scored.
+        self.train = (self.labelled.where(F.col("side") == TRAIN)
+                      .select("post_id", "code", F.xxhash64("caption").alias("caption_hash"),
+                              "terms")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
         self.test = self.labelled.where(F.col("side") == TEST)
         # Row count and codes present in one pass; the code set is bounded by the dictionary.
         stats = self.train.agg(F.count(F.lit(1)).alias("n"),
                                F.collect_set("code").alias("codes")).first()
         if not stats["n"]:
-            self.labelled.unpersist()
+            self.train.unpersist()
             raise ValueError("no training rows: cannot fit a vocabulary")
         self.featurizer = Featurizer.fit(self.train, "terms", settings.vocab_size, stats["n"])
         self.classes = ClassIndex.from_codes(stats["codes"])
@@ -137,9 +141,8 @@ class TrainingRun:
         if self._train_vectors is None:
             parts = self.settings.train_partitions or int(
                 self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = (self.train.select("post_id", "caption", "code", "terms")
-                    .repartition(parts, "post_id", "caption")
-                    .sortWithinPartitions("post_id", "caption", "code"))
+            rows = (self.train.repartition(parts, "post_id", "caption_hash")
+                    .sortWithinPartitions("post_id", "caption_hash", "code"))
             vectors = self.featurizer.vectors(rows, "terms", "features")
             self._train_vectors = (vectors.select(
                 self.classes.to_index("code").alias("class_index"), "features")
@@ -150,18 +153,16 @@ class TrainingRun:
         """Distinct training rows ``(rid, label, m)`` and their non-zero entries ``(rid, f, w)``.
 
         Identical rows (same post id, caption and code) are merged with their
-        multiplicity ``m``; the row key is (post id, caption hash). The rows are
-        checkpointed so their keys stay fixed while the trees grow.
+        multiplicity ``m``; the row key is (post id, caption hash, code). The rows
+        are checkpointed so their keys stay fixed while the trees grow.
         """
         if self._tree_inputs is None:
             work_dir(self.spark)
-            rows = (self.train.groupBy("post_id", "caption", "code")
-                    .agg(F.count(F.lit(1)).alias("m"))
-                    .select(F.struct("post_id", F.xxhash64("caption", "code").alias("ch"))
-                            .alias("rid"),
+            rows = (self.train.groupBy("post_id", "caption_hash", "code")
+                    .agg(F.count(F.lit(1)).alias("m"), F.first("terms").alias("terms"))
+                    .select(F.struct("post_id", "caption_hash", "code").alias("rid"),
                             self.classes.to_index("code").cast("int").alias("label"),
-                            "m", "caption")
-                    .withColumn("terms", self.bundle.terms("caption"))
+                            "m", "terms")
                     .checkpoint(eager=True))
             entries = self.featurizer.entries(rows, ["rid"]).where(F.col("weight") > 0).select(
                 "rid", F.col("term_index").alias("f"), F.col("weight").alias("w"))
@@ -214,7 +215,7 @@ class TrainingRun:
         if self._train_vectors is not None:
             self._train_vectors.unpersist()
         self.featurizer.unpersist()
-        self.labelled.unpersist()
+        self.train.unpersist()
 
 
 _RUNS: dict[tuple, TrainingRun] = {}
