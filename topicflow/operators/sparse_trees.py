@@ -53,6 +53,8 @@ log = logging.getLogger(__name__)
 # Node ids use heap numbering (root 1, children 2n and 2n + 1); depth 30 still fits a long.
 MAX_SUPPORTED_DEPTH = 30
 _U63 = float(2 ** 63)
+# Mixed into the feature-subset hash so it never coincides with a bootstrap draw.
+_SUBSET_SALT = 7
 
 
 @dataclass(frozen=True)
@@ -184,9 +186,7 @@ def grow(rows: DataFrame, entries: DataFrame, n_classes: int, n_features: int,
         go_right = (F.coalesce(F.col("w"), F.lit(0.0)) > F.col("threshold")).cast("long")
         nxt = valued.select("tree", "rid", "label", "wt",
                             (F.col("heap") * 2 + go_right).alias("heap"))
-        nxt = _written(nxt, work, f"state-{depth + 1:02d}")
-        state.unpersist()
-        state = nxt
+        state = _written(nxt, work, f"state-{depth + 1:02d}")
         log.info("level %d: split search %.1fs, routing %.1fs, %d splits", depth,
                  searched - started, time.perf_counter() - searched, n_splits)
     nodes = levels[0]
@@ -204,7 +204,7 @@ def _best_splits(state, binned, ts, totals, classes, n_tot, p_feature, seed,
     cand = state.join(binned, "rid")
     if p_feature is not None:
         cand = cand.where(_uniform(seed, F.col("tree"), F.col("heap"), F.col("f"),
-                                   F.lit(7)) < p_feature)
+                                   F.lit(_SUBSET_SALT)) < p_feature)
     hist = cand.groupBy("tree", "heap", "f", "b").agg(
         *[F.sum(F.when(F.col("label") == k, F.col("wt")).otherwise(0.0)).alias(f"h{k}")
           for k in classes])
