@@ -74,3 +74,16 @@ REMOVE_STOPWORDS_SQL = f"""
 select p.post_id, {sqlf.ascii_terms('p.caption')} as terms
 from posts p cross join {sqlf.EN_STOP_WORDS}
 """
+
+# DuckDB lower-cases a word-final capital sigma to σ where the job gives ς; the
+# two agree on all other text.
+TEXT_LOWER_SQL = f"""
+select post_id, {sqlf.lowered('caption')} as lowered from posts
+"""
+
+TOKENIZE_UNICODE_SQL = f"""
+select p.post_id,
+       list_filter({sqlf.unicode_tokens('p.caption')}, lambda t: not list_contains(sw.words, t))
+         as terms
+from posts p cross join {sqlf.EN_TR_STOP_WORDS}
+"""

@@ -19,13 +19,19 @@ def ascii_tokens(col: str) -> str:
     return f"regexp_extract_all(regexp_replace({lowered(col)}, '[0-9]', '', 'g'), '[a-z_]+')"
 
 
+def unicode_tokens(col: str) -> str:
+    return (f"regexp_extract_all(regexp_replace({lowered(col)}, '[0-9]', '', 'g'), "
+            f"'[\\p{{L}}\\p{{M}}_]+')")
+
+
 def ascii_terms(col: str) -> str:
     """Terms of the ascii profile; needs ``sw.words`` from :data:`EN_STOP_WORDS`."""
     return f"list_filter({ascii_tokens(col)}, lambda t: not list_contains(sw.words, t))"
 
 
-# One-row relation with the English stop words, to cross with a row source.
+# One-row relations with the stop words of a profile, to cross with a row source.
 EN_STOP_WORDS = "(select list(word) as words from stop_words where lang = 'en') sw"
+EN_TR_STOP_WORDS = "(select list(word) as words from stop_words where lang in ('en', 'tr')) sw"
 
 
 def code_of(label: str) -> str:
