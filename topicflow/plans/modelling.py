@@ -354,3 +354,11 @@ select 'naive_bayes' as model, count(*) as n_test,
        count(*) filter (where predicted_code = true_code) / count(*) as accuracy
 from ({sqlf.NAIVE_BAYES_TEST})
 """
+
+SPLIT_LEAKAGE_SQL = f"""
+with lt as (select * from ({sqlf.LABELLED_TERMS}) where len(terms) > 0),
+tr as (select terms, count(*) as n, list(distinct code) as codes from lt
+       where side = 'train' group by terms)
+select t.post_id, t.caption, tr.n as n_train_matches, list_contains(tr.codes, t.code) as same_code
+from lt t join tr on t.terms = tr.terms where t.side = 'test'
+"""
