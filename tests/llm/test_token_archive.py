@@ -5,10 +5,11 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from topicflow.llm.entropy_coding import FrequencyTable
-from topicflow.llm.token_archive import archive_documents, document_ids, load_table, documents_of, write_archive
+from topicflow.llm.token_archive import archive_documents, document_ids, documents_of, load_table, write_archive
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -42,7 +43,7 @@ def rows(df):
 
 def test_odd_documents(spark):
     docs = [(5, "Some  Words\n\nhere, don't"), (3, None), (9, ""), (None, "no id"), (-4, "<|endoftext|> a  <|endoftext|>"),
-            (7, "É è é́ ΣΑΣ Σ İ"), (8, "long " * 300_000), (1, "x\ty 　z")]
+            (7, "É è é́ ΣΑΣ Σ İ"), (8, "long " * 300_000), (1, "x\ty 　z"), (2, "a\x01b \x01 c \x01"), (6, "\x01")]
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     assert rows(archive_documents(df, FILE)) == expected(docs)
     assert archive_documents(df.limit(0), FILE).count() == 0
@@ -51,8 +52,8 @@ def test_odd_documents(spark):
 
 
 def test_damage_is_found(spark, tmp_path):
-    ids = np.arange(5000, dtype=np.uint32).tobytes()
-    files = write_archive(spark.createDataFrame([(1, ids)], "doc_id long, ids binary"), str(tmp_path))
+    ids = zstandard.compress(np.arange(5000, dtype=np.uint32))
+    files = write_archive(spark.createDataFrame([(1, ids)], "doc_id long, ids binary"), str(tmp_path), np.dtype(np.uint32))
     path = tmp_path / files.first().name
     whole = bytearray(path.read_bytes())
     whole[9000] ^= 1  # damaged on purpose

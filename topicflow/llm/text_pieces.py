@@ -20,6 +20,9 @@ from topicflow.llm.text_buffers import WHITE_SPACE, text_bytes
 
 #: First bytes of the characters beyond ASCII that are white space (U+0085, U+00A0, U+1680, U+2000 and on, U+3000).
 _MAY_BE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+_ALPHANUMERIC, _MARK = np.zeros((2, 256), bool)
+_ALPHANUMERIC[48:58] = _ALPHANUMERIC[65:91] = _ALPHANUMERIC[97:123] = True
+_MARK[list(b".,;:!?)")] = True
 
 
 def safe_next_bytes(special_strings: Iterable[str]) -> np.ndarray:
@@ -39,6 +42,7 @@ def distinct_pieces(texts: pa.Array, safe: np.ndarray) -> tuple[pa.Array, np.nda
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data), bool)
     cut[:-1] = WHITE_SPACE[data[:-1]] & safe[data[1:]]
+    cut[1:] |= _ALPHANUMERIC[data[:-1]] & _MARK[data[1:]]
     cut[offsets[offsets < len(data)]] = True
     places = np.flatnonzero(cut)
     pieces = pa.StringArray.from_buffers(

@@ -19,17 +19,20 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from topicflow.llm.entropy_coding import LANES, FrequencyTable
 from topicflow.llm.shared_files import new_file, open_file
-from topicflow.llm.text_buffers import slices
+from topicflow.llm.text_buffers import ragged, slices
 from topicflow.llm.text_pieces import distinct_pieces, safe_next_bytes
 from topicflow.session import fresh_path
 
@@ -40,8 +43,10 @@ _NAME = b"ranstok1"
 _DOCUMENT = np.dtype([("id", "<i8"), ("known", "u1"), ("n_ids", "<i8")])
 _CHECKPOINT = np.dtype([("place", "<i8"), ("size", "<i8"), ("n_ids", "<i8"), ("crc", "<u4")])
 #: Distinct pieces whose ids a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 700_000
 _SLICE_BYTES = 8 << 20
+#: A control character that stands between pieces that are encoded together.
+_MARK = "\x01"
 
 
 class PieceEncoder:
@@ -49,49 +54,74 @@ class PieceEncoder:
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([end_id], np.uint32)
+        self.kind = id_type(self.tokenizer.get_vocab_size())
+        self.end = self.kind.type(end_id)
         self.safe = safe_next_bytes(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        mark = ids(_MARK)
+        #: The id of the mark, if the tokenizer keeps it apart from the words beside it.
+        self.mark = mark[0] if len(mark) == 1 and ids(f"a {_MARK} a") == ids("a") + mark + ids("a") else None
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode many pieces as one text with marks in between, which is faster than one by one."""
+        at_once = 1 if self.mark is None else 100
+        apart = [p for p in pieces if at_once == 1 or _MARK in p]
+        joined = [p for p in pieces if _MARK not in p] if at_once > 1 else []
+        texts = [f" {_MARK} ".join(joined[k:k + at_once]) for k in range(0, len(joined), at_once)]
+        for k, found in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            marks = np.flatnonzero(ids == self.mark)
+            firsts, lasts = (x * self.kind.itemsize for x in (np.r_[0, marks + 1], np.r_[marks, len(ids)]))
+            packed = ids.tobytes()
+            own = (packed[a:b] for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True))
+            self.known.update(zip(joined[k * at_once:(k + 1) * at_once], own, strict=True))
+        for piece, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, self.kind).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text and the end id, as the bytes of unsigned 32-bit integers."""
+        """The ids of each text and the end id, packed."""
         pieces, at, first = distinct_pieces(texts, self.safe)
         pieces = pieces.to_pylist()
         if new := [p for p in pieces if p not in self.known]:
             if len(self.known) + len(new) > _REMEMBERED:
                 self.known.clear()
                 new = pieces
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (e.ids for e in encoded), strict=True))
-        ids = [self.known[p] for p in pieces]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        # Pieces in text order, with the end id after each text's last one.
-        begins = (np.cumsum(sizes) - sizes)[at]
-        counts = sizes[at]
-        before = np.r_[0, np.cumsum(counts)]
-        source = np.arange(before[-1]) + np.repeat(begins - before[:-1], counts)
-        ends = before[first]
-        out = np.insert(flat[source], ends[1:], self.end)
-        places = (ends + np.arange(len(ends))) * 4
-        return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(texts), [None, pa.py_buffer(places), pa.py_buffer(out)]).cast(pa.binary())
-
-
-def token_ids(tokenizer_file: str, end_id: int = END_ID) -> Callable[..., Column]:
-    """A column function: text to its ids as binary; a null text has only the end id.
-
-    The tokenizer must drop white space or keep it with the word that follows.
-    """
-    with open(tokenizer_file, encoding="utf-8") as source:
-        definition = source.read()
+            self._learn(new)
+        packed = [self.known[p] for p in pieces]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.kind.itemsize
+        flat = np.frombuffer(b"".join(packed), self.kind)
+        begins, counts = (np.cumsum(sizes) - sizes)[at], sizes[at]
+        ids, ends = flat[ragged(begins, counts)], np.r_[0, np.cumsum(counts)][first].tolist()
+        pack = zstandard.ZstdCompressor(1).compress
+        return pa.array([pack(np.append(ids[a:b], self.end)) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
+
+
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The smallest unsigned integers that hold all ids."""
+    return np.dtype(np.uint16 if vocabulary_size <= 1 << 16 else np.uint32)
+
+
+def unpacked(ids: pa.Scalar, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids.as_buffer()), kind)
 
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str, end_id: int) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that known pieces stay known."""
+    return PieceEncoder(definition, end_id)
+
+
+def token_ids(definition: str, end_id: int = END_ID) -> Callable[..., Column]:
+    """A column function: text to its ids, packed; a null text has only the end id.
+
+    ``definition`` is the content of a tokenizer file. The tokenizer must drop
+    white space or keep it with the word that follows.
+    """
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(definition, end_id)
+        encoder = piece_encoder(definition, end_id)
         for texts in batches:
             yield pa.concat_arrays([pa.array([], pa.binary()),
                                     *(encoder.encode(part) for part in slices(texts, _SLICE_BYTES))])
@@ -99,13 +129,13 @@ def token_ids(tokenizer_file: str, end_id: int = END_ID) -> Callable[..., Column
     return encode
 
 
-def id_counts(tokens: DataFrame) -> np.ndarray:
+def id_counts(tokens: DataFrame, kind: np.dtype) -> np.ndarray:
     """How often each id occurs, summed up within each task before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(total))
+                own = np.bincount(unpacked(ids, kind), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         used = np.flatnonzero(total)
@@ -153,13 +183,13 @@ class ArchiveFile:
         self.out.write(_FOOTER.pack(len(self.documents), len(self.checkpoints), _NAME))
 
 
-def write_archive(tokens: DataFrame, folder: str) -> DataFrame:
-    """Write ``tokens`` (doc_id, ids) in ascending order of doc_id; documents without an id come first.
+def write_archive(tokens: DataFrame, folder: str, kind: np.dtype) -> DataFrame:
+    """Write ``tokens`` (doc_id, packed ids) in ascending order of doc_id; documents without an id come first.
 
     Returns one row for each file: its name, its place in that order, and
     how many documents and ids it holds.
     """
-    counts = id_counts(tokens)
+    counts = id_counts(tokens, kind)
     shares = FrequencyTable.from_counts(counts).shares.astype("<u4")
     with new_file(f"{folder}/frequencies.bin") as out:
         out.write(shares.tobytes())
@@ -174,7 +204,7 @@ def write_archive(tokens: DataFrame, folder: str) -> DataFrame:
             archive = ArchiveFile(out, FrequencyTable(shares))
             for batch in chain([first], batches):
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                    archive.add(doc_id, np.frombuffer(ids.as_buffer(), np.uint32))
+                    archive.add(doc_id, unpacked(ids, kind).astype(np.uint32))
             archive.close()
         documents = archive.documents
         yield pa.record_batch({"name": [name], "part": [part], "n_documents": [len(documents)],
@@ -246,11 +276,13 @@ def decode_block(source: pa.NativeFile, point: np.void, table: FrequencyTable) -
 def archive_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Tokenise documents, write their archive in the shared folder and read it back."""
     spark = documents.sparkSession
-    tokens = fresh_path(spark, "token-ids")
-    (documents.select("doc_id", token_ids(tokenizer_file)("text").alias("ids"))
-     .write.option("compression", "zstd").parquet(tokens))
-    folder = fresh_path(spark, "token-archive")
-    return read_archive(folder, write_archive(spark.read.parquet(tokens), folder))
+    with open(tokenizer_file, encoding="utf-8") as source:
+        definition = source.read()
+    tokens, folder = fresh_path(spark, "token-ids"), fresh_path(spark, "token-archive")
+    (documents.select("doc_id", token_ids(definition)("text").alias("ids"))
+     .write.option("compression", "none").parquet(tokens))
+    kind = id_type(Tokenizer.from_str(definition).get_vocab_size())
+    return read_archive(folder, write_archive(spark.read.parquet(tokens), folder, kind))
 
 
 def document_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ from topicflow.llm.text_pieces import distinct_pieces, safe_next_bytes
 
 TOKEN_LIMIT = 1024
 #: Distinct pieces whose counts a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 _SLICE_BYTES = 8 << 20
 _NO_PAIR = np.iinfo(np.int64).max
 
@@ -112,6 +113,12 @@ class TokenCounter:
         return np.diff(np.r_[0, np.cumsum(tokens[at])][first])
 
 
+@lru_cache(maxsize=1)
+def counter_of(definition: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker, so that known pieces stay known."""
+    return TokenCounter(definition)
+
+
 def token_counter(tokenizer_file: str) -> Callable[..., Column]:
     """A column function: text to its number of tokens, 0 for a null or empty text.
 
@@ -123,7 +130,7 @@ def token_counter(tokenizer_file: str) -> Callable[..., Column]:
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(definition)
+        counter = counter_of(definition)
         for texts in batches:
             found = [counter.counts(part) for part in slices(texts, _SLICE_BYTES)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
