@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,9 @@ class PieceEncoder:
         self.safe = safe_next_bytes(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        #: Then "The" and "the" are one piece, except where a special string could arise.
+        self.ignores_case = ids("The END") == ids("the end") and all(
+            t.content.startswith("<|") for t in self.tokenizer.get_added_tokens_decoder().values())
         mark = ids(_MARK)
         #: The id of the mark, if the tokenizer keeps it apart from the words beside it.
         self.mark = mark[0] if len(mark) == 1 and ids(f"a {_MARK} a") == ids("a") + mark + ids("a") else None
@@ -82,6 +86,8 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and the end id, packed."""
+        if self.ignores_case and not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
         pieces, at, first = distinct_pieces(texts, self.safe)
         pieces = pieces.to_pylist()
         if new := [p for p in pieces if p not in self.known]:
