@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import with_term_bag
+from topicflow.session import fresh_path
 
 DEFAULT_VOCAB_SIZE = 1 << 18
 # Vocabularies up to this many terms are broadcast to the scan side of a join.
@@ -86,7 +86,6 @@ class Featurizer:
     n_docs: int
     vocab_size: int = DEFAULT_VOCAB_SIZE
     _vector_models: dict = field(default_factory=dict, repr=False)
-    _known_set: object = field(default=None, repr=False)
 
     @classmethod
     def fit(cls, train: DataFrame, terms_column: str = "terms",
@@ -99,10 +98,12 @@ class Featurizer:
         if n_docs == 0:
             raise ValueError("no training rows: cannot fit a vocabulary")
         vocab = fit_vocabulary(train, terms_column, vocab_size)
-        vocab = vocab.withColumn("idf", idf_column("doc_freq", n_docs)).persist()
+        # Written once and read from there, so later changes of the input can't reach it.
+        path = fresh_path(train.sparkSession, "vocabulary")
+        vocab.withColumn("idf", idf_column("doc_freq", n_docs)).write.parquet(path)
+        vocab = train.sparkSession.read.parquet(path)
         rows = vocab.orderBy("term_index").select("term", "idf").collect()
         if not rows:
-            vocab.unpersist()
             raise ValueError("the training rows hold no term: cannot fit a vocabulary")
         return cls(vocab, [r["term"] for r in rows], [float(r["idf"]) for r in rows],
                    n_docs, vocab_size)
@@ -157,25 +158,12 @@ class Featurizer:
         model = self.vector_model(safe, out)
         return model.transform(staged).drop(safe, "__term_counts")
 
-    def known_count(self, terms_col: str = "terms"):
-        """Column: how many of a row's terms are in the vocabulary (null for a null list).
-
-        The vocabulary is shipped once per executor as a broadcast set and the
-        lookup runs over Arrow batches, so no per-row regrouping (shuffle) is
-        needed to count known terms.
-        """
-        spark = self.table.sparkSession
-        if self._known_set is None:
-            self._known_set = spark.sparkContext.broadcast(frozenset(self.terms))
-        vocab = self._known_set
-
-        @F.pandas_udf("long")
-        def count_known(lists: pd.Series) -> pd.Series:
-            words = vocab.value
-            out = [None if lst is None else sum(1 for w in lst if w in words) for lst in lists]
-            return pd.Series(out, dtype="Int64")
-
-        return count_known(F.col(terms_col))
-
-    def unpersist(self) -> None:
-        self.table.unpersist()
+    def with_known_count(self, rows: DataFrame, terms_column: str = "terms", out: str = "n_known") -> DataFrame:
+        """Add how many of a row's terms are in the vocabulary (null for a null list)."""
+        safe = f"__{terms_column}_or_empty"
+        staged = rows.withColumn(safe, F.coalesce(terms_column, F.array().cast("array<string>")))
+        counts = F.unwrap_udt(F.col("__term_counts"))["values"]
+        known = F.aggregate(counts, F.lit(0.0), lambda total, n: total + n).cast("long")
+        return (self.vector_model(safe, "features").stages[0].transform(staged)
+                .withColumn(out, F.when(F.col(terms_column).isNotNull(), known))
+                .drop(safe, "__term_counts"))

@@ -57,10 +57,6 @@ class ModelSettings:
     smoothing: float = 1.0
     lr_max_iter: int = 100
     lr_tol: float = 1e-6
-    # "sparse" grows trees from the non-zero features with DataFrame aggregations;
-    # "mllib" uses MLlib's dense-binning learner; "auto" picks MLlib only while its
-    # dense matrix (rows x features x 4 bytes) fits in half the executors' memory.
-    tree_learner: str = "auto"
 
 
 def estimator(name: str, settings: ModelSettings, features: str = "features",

@@ -327,11 +327,13 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows whose (non-empty) terms equal the terms of some training row."""
     run = _run(spark, tables_dir)
     rows = run.labelled.where(F.size("terms") > 0)
-    train = (rows.where(F.col("side") == TRAIN).groupBy("terms")
+    # A digest of the terms is joined instead of the lists themselves.
+    digest = F.sha2(F.array_join("terms", " "), 256).alias("digest")
+    train = (run.train.where(F.size("terms") > 0).groupBy(digest)
              .agg(F.count(F.lit(1)).alias("n_train_matches"),
                   F.collect_set("code").alias("train_codes")))
-    test = rows.where(F.col("side") != TRAIN).select("post_id", "caption", "terms", "code")
-    joined = test.join(train, "terms")
+    test = rows.where(F.col("side") != TRAIN).select("post_id", "caption", digest, "code")
+    joined = test.join(train, "digest")
     return joined.select("post_id", "caption", "n_train_matches",
                          F.array_contains("train_codes", F.col("code")).alias("same_code"))
 
@@ -341,6 +343,38 @@ def train_and_evaluate_unicode(spark: SparkSession, tables_dir: str) -> DataFram
     return train_and_evaluate_rows(spark, tables_dir, RunSettings().with_profile(UNICODE))
 
 
+def model_comparison_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's hold-out accuracy with Unicode tokens beside that with ASCII tokens."""
+    sides = []
+    for name, settings in (("unicode", RunSettings().with_profile(UNICODE)), ("ascii", RunSettings())):
+        rows = comparison_of(_run(spark, tables_dir, settings).score_test(MODEL_NAMES))
+        sides.append(rows.select("model", "n_test", F.col("n_correct").alias(f"{name}_correct"),
+                                 F.col("accuracy").alias(f"{name}_accuracy")))
+    return sides[0].join(sides[1].drop("n_test"), "model")
+
+
+def account_label_noise(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Per account, how many labels differ from the Naive Bayes prediction.
+
+    Each row is predicted by a model fitted on the other folds, so neither it
+    nor a copy of its caption vouches for its own label.
+    """
+    t, out = Tables(spark, tables_dir), fresh_path(spark, "label_noise")
+    for fold in range(folds):
+        run = TrainingRun(t.posts, t.categories, t.stop_words, RunSettings(holdout_fold=fold, folds=folds))
+        try:
+            differs = F.col("naive_bayes_code") != F.col("code")
+            (run.score_test(NB).groupBy("account_id")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(differs, 1)).alias("n_disagree"))
+             .write.parquet(f"{out}/fold-{fold}"))
+        finally:
+            run.release()
+    per = (spark.read.parquet(*(f"{out}/fold-{k}" for k in range(folds))).groupBy("account_id")
+           .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_disagree").alias("n_disagree")))
+    return per.join(t.accounts.select("account_id", "handle"), "account_id", "left").select(
+        "account_id", "handle", "n_rows", "n_disagree", (F.col("n_disagree") / F.col("n_rows")).alias("noise_share"))
+
+
 # ----------------------------------------------------------------------------- check SQL
 # DuckDB statements of the Naive Bayes jobs: the model written out as formulas.
 

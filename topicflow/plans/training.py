@@ -35,34 +35,15 @@ from topicflow.operators.models import (
     TopicModels,
     estimator,
 )
-from topicflow.operators.sparse_trees import TreeSettings, fit_tree_model
 from topicflow.operators.prepare import TEST, TRAIN, labelled_rows, with_split
-from topicflow.session import fresh_path, work_dir
+from topicflow.session import file_states
 from topicflow.sources.tables import Tables
 
 # A stop-word list longer than this is not a stop-word list; refuse to inline it.
 MAX_STOP_WORDS = 100_000
-# MLlib's tree learner may use at most this share of executor memory for its
-# dense binned copy of the training rows; larger inputs use the sparse learner.
-DENSE_TREE_MEMORY_FRACTION = 0.5
-
-_UNITS = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def _bytes(size: str) -> int:
-    size = size.strip().lower().rstrip("b")
-    if size and size[-1] in _UNITS:
-        return int(float(size[:-1]) * _UNITS[size[-1]])
-    return int(size)
-
-
-def executor_memory(spark: SparkSession) -> int:
-    """Total memory of the executors (the driver's in local mode), in bytes."""
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        return _bytes(conf.get("spark.driver.memory", "1g"))
-    per = _bytes(conf.get("spark.executor.memory", "1g"))
-    return per * max(int(conf.get("spark.executor.instances", "1")), 1)
+# Rows in one partition of the training vectors. The number of partitions follows from
+# the row count alone, so seeded learners see the same layout under any cluster setting.
+ROWS_PER_PARTITION = 8_192
 
 
 @dataclass(frozen=True)
@@ -75,6 +56,9 @@ class RunSettings:
     vocab_size: int = DEFAULT_VOCAB_SIZE
     models: ModelSettings = field(default_factory=ModelSettings)
     train_partitions: int | None = None
+    # MLlib's trees hold four bytes for each row and vocabulary term while they grow, so
+    # they learn from at most about this many rows. Everything else uses all rows.
+    tree_rows: int = 200_000
     # Cross-validation: when set, bucket fold ``holdout_fold`` of ``folds`` is the
     # test side (fold = bucket * folds // 100) and every other fold trains.
     holdout_fold: int | None = None
@@ -130,7 +114,6 @@ class TrainingRun:
         self.bundle = TopicModels(self.codec, self.classes, self.featurizer,
                                   self.stop_words, settings.profile)
         self._train_vectors: DataFrame | None = None
-        self._tree_inputs: tuple[DataFrame, DataFrame] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -139,70 +122,30 @@ class TrainingRun:
     def train_vectors(self) -> DataFrame:
         """Training rows as ``(class_index, features)``, persisted and laid out repeatably."""
         if self._train_vectors is None:
-            parts = self.settings.train_partitions or int(
-                self.spark.conf.get("spark.sql.shuffle.partitions"))
+            parts = self.settings.train_partitions or math.ceil(
+                self.featurizer.n_docs / ROWS_PER_PARTITION)
             rows = (self.train.repartition(parts, "post_id", "caption_hash")
                     .sortWithinPartitions("post_id", "caption_hash", "code"))
             vectors = self.featurizer.vectors(rows, "terms", "features")
             self._train_vectors = (vectors.select(
-                self.classes.to_index("code").alias("class_index"), "features")
+                self.classes.to_index("code").alias("class_index"), "features",
+                F.pmod(F.xxhash64("post_id", "caption_hash"), F.lit(1_000_000)).alias("pick"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
         return self._train_vectors
 
-    def tree_inputs(self) -> tuple[DataFrame, DataFrame]:
-        """Distinct training rows ``(rid, label, m)`` and their non-zero entries ``(rid, f, w)``.
-
-        Identical rows (same post id, caption and code) are merged with their
-        multiplicity ``m``; the row key is (post id, caption hash, code). The rows
-        are checkpointed so their keys stay fixed while the trees grow.
-        """
-        if self._tree_inputs is None:
-            work_dir(self.spark)
-            rows = (self.train.groupBy("post_id", "caption_hash", "code")
-                    .agg(F.count(F.lit(1)).alias("m"), F.first("terms").alias("terms"))
-                    .select(F.struct("post_id", "caption_hash", "code").alias("rid"),
-                            self.classes.to_index("code").cast("int").alias("label"),
-                            "m", "terms")
-                    .checkpoint(eager=True))
-            entries = self.featurizer.entries(rows, ["rid"]).where(F.col("weight") > 0).select(
-                "rid", F.col("term_index").alias("f"), F.col("weight").alias("w"))
-            self._tree_inputs = (rows.select("rid", "label", "m"), entries)
-        return self._tree_inputs
-
-    def tree_learner(self) -> str:
-        """The tree learner for this run: the setting, or the size rule for "auto"."""
-        choice = self.settings.models.tree_learner
-        if choice != "auto":
-            return choice
-        dense = self.featurizer.n_docs * self.featurizer.size * 4
-        return "mllib" if dense <= DENSE_TREE_MEMORY_FRACTION * executor_memory(self.spark) \
-            else "sparse"
-
-    def _fit_sparse_tree(self, name: str):
-        ms = self.settings.models
-        forest = name == RANDOM_FOREST
-        n_features = self.featurizer.size
-        tree_settings = TreeSettings(
-            max_depth=ms.tree_depth, max_bins=ms.max_bins, seed=ms.seed,
-            num_trees=ms.forest_trees if forest else 1, bootstrap=forest,
-            features_per_node=math.ceil(math.sqrt(n_features)) if forest else None)
-        cols = dict(featuresCol="features", labelCol="class_index",
-                    predictionCol=f"{name}_index", rawPredictionCol=f"{name}_raw",
-                    probabilityCol=f"{name}_prob")
-        rows, entries = self.tree_inputs()
-        return fit_tree_model(rows, entries, n_features, len(self.classes.codes),
-                              tree_settings, cols, fresh_path(self.spark, name))
+    def tree_vectors(self) -> DataFrame:
+        """The training vectors for trees: all rows, or about ``tree_rows`` picked by a hash."""
+        share = self.settings.tree_rows / self.featurizer.n_docs
+        vectors = self.train_vectors()
+        return vectors if share >= 1 else vectors.where(F.col("pick") < int(share * 1_000_000))
 
     def fit(self, names=MODEL_NAMES) -> TopicModels:
         """Fit the named models that are not fitted yet; return the bundle."""
         for name in names:
             if name in self.bundle.models:
                 continue
-            if name in (DECISION_TREE, RANDOM_FOREST) and self.tree_learner() == "sparse":
-                self.bundle.models[name] = self._fit_sparse_tree(name)
-            else:
-                est = estimator(name, self.settings.models)
-                self.bundle.models[name] = est.fit(self.train_vectors())
+            rows = self.tree_vectors() if name in (DECISION_TREE, RANDOM_FOREST) else self.train_vectors()
+            self.bundle.models[name] = estimator(name, self.settings.models).fit(rows)
         return self.bundle
 
     def score_test(self, names=MODEL_NAMES, probabilities: bool = False) -> DataFrame:
@@ -214,7 +157,6 @@ class TrainingRun:
     def release(self) -> None:
         if self._train_vectors is not None:
             self._train_vectors.unpersist()
-        self.featurizer.unpersist()
         self.train.unpersist()
 
 
@@ -223,11 +165,16 @@ _RUNS: dict[tuple, TrainingRun] = {}
 
 def training_run(spark: SparkSession, tables_dir: str,
                  settings: RunSettings = RunSettings()) -> TrainingRun:
-    """The shared run for this application, input folder and settings."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), settings)
+    """The shared run for this application, input files and settings.
+
+    Changed, added or removed input files lead to a new run.
+    """
+    t = Tables(spark, tables_dir)
+    files = file_states(spark, [f for table in (t.posts, t.categories, t.stop_words)
+                                for f in table.inputFiles()])
+    key = (spark.sparkContext.applicationId, files, settings)
     run = _RUNS.get(key)
     if run is None:
-        t = Tables(spark, tables_dir)
         run = TrainingRun(t.posts, t.categories, t.stop_words, settings)
         _RUNS[key] = run
     return run

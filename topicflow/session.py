@@ -35,6 +35,14 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def file_states(spark: SparkSession, files: list[str]) -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of change of each file."""
+    sc = spark.sparkContext
+    conf, path = sc._jsc.hadoopConfiguration(), sc._jvm.org.apache.hadoop.fs.Path
+    found = [path(f).getFileSystem(conf).getFileStatus(path(f)) for f in files]
+    return frozenset((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder for one output of one run."""
     base = work_dir(spark)
