@@ -144,10 +144,12 @@ def duplicate_captions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = t.posts.where(F.col("caption").isNotNull()).select(
         "caption", "post_id", "account_id",
         F.when(F.col("label").isNotNull(), codec.encode("label")).alias("code"))
-    grouped = rows.groupBy("caption").agg(
+    # Grouped by a digest: the distinct counts copy each row's key, but its caption only once.
+    grouped = rows.groupBy(F.sha2("caption", 256).alias("digest")).agg(
+        F.first("caption").alias("caption"),
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("post_id").alias("n_posts"),
         F.countDistinct("account_id").alias("n_accounts"), F.countDistinct("code").alias("n_codes"))
-    return grouped.where(F.col("n_rows") >= 2)
+    return grouped.where(F.col("n_rows") >= 2).drop("digest")
 
 
 # ----------------------------------------------------------------------------- check SQL
