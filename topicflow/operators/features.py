@@ -7,8 +7,8 @@ The featuriser is fitted on training rows only and then frozen:
   per term with map-side partial aggregation: one shuffle of at most one
   record per distinct term per partition. Terms are ranked by total count
   descending, then by term (code-point order), so indices never depend on
-  partitioning. The cap is a top-k, so at most ``vocab_size`` terms per
-  partition reach the final merge.
+  partitioning. A count of terms per level of frequency comes first, so
+  that rare terms never reach the final sort.
 * **IDF.** ``ln((N + 1) / (doc_freq + 1))`` with N the training rows.
 * **Relational form.** ``(row, term_index, count, weight)`` rows come from
   the same per-row bags joined to the vocabulary, which is broadcast only
@@ -66,7 +66,18 @@ def fit_vocabulary(train: DataFrame, terms_column: str = "terms",
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
     order = [F.desc("term_count"), F.asc("term")]
-    top = term_stats(train, terms_column).orderBy(*order).limit(vocab_size)
+    path = fresh_path(train.sparkSession, "term-stats")
+    term_stats(train, terms_column).write.parquet(path)
+    stats = train.sparkSession.read.parquet(path)
+    # A few hundred levels of frequency tell which terms can't be among the top ones,
+    # so that the final sort gets little more than ``vocab_size`` terms.
+    levels = (stats.groupBy(F.floor(F.log2("term_count") * 8).alias("level"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("term_count").alias("least")).collect())
+    least, n = 0, 0
+    for level in sorted(levels, key=lambda r: -r.least):
+        if n < vocab_size:
+            least, n = level.least, n + level.n
+    top = stats.where(F.col("term_count") >= least).orderBy(*order).limit(vocab_size)
     rank = F.row_number().over(Window.orderBy(*order)) - 1
     return (top.withColumn("term_index", rank.cast("int"))
             .select("term", "term_index", "term_count", "doc_freq"))

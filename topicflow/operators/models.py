@@ -1,9 +1,9 @@
-"""The four topic classifiers and the bundle that scores new text with them.
+"""Topic classifiers, four by default, and the bundle that scores new text with them.
 
 A ``TopicModels`` bundle holds everything scoring needs: the label codec,
 the dense class index of the training codes, the frozen featuriser and the
 fitted MLlib models. Scoring chains the models' ``transform`` calls over
-one featurised table, so the four predictions land on the same row with no
+one featurised table, so all predictions land on the same row with no
 join; each model writes to its own prediction, raw-score and probability
 columns. Nothing is refitted after training, and a saved bundle reloads
 in a fresh session without any fit.
@@ -12,16 +12,15 @@ in a fresh session without any fit.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
+    GBTClassifier,
     LogisticRegression,
-    LogisticRegressionModel,
     NaiveBayes,
-    NaiveBayesModel,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -38,12 +37,8 @@ NAIVE_BAYES = "naive_bayes"
 LOGISTIC_REGRESSION = "logistic_regression"
 MODEL_NAMES = (DECISION_TREE, RANDOM_FOREST, NAIVE_BAYES, LOGISTIC_REGRESSION)
 
-_MODEL_CLASSES = {
-    DECISION_TREE: DecisionTreeClassificationModel,
-    RANDOM_FOREST: RandomForestClassificationModel,
-    NAIVE_BAYES: NaiveBayesModel,
-    LOGISTIC_REGRESSION: LogisticRegressionModel,
-}
+#: Learners that hold a dense copy of their training rows.
+TREE_LEARNERS = (DecisionTreeClassifier, RandomForestClassifier, GBTClassifier)
 
 
 @dataclass(frozen=True)
@@ -59,28 +54,31 @@ class ModelSettings:
     lr_tol: float = 1e-6
 
 
-def estimator(name: str, settings: ModelSettings, features: str = "features",
-              label: str = "class_index"):
-    """An unfitted MLlib estimator writing to ``<name>_index/_raw/_prob`` columns."""
-    cols = dict(featuresCol=features, labelCol=label, predictionCol=f"{name}_index",
-                rawPredictionCol=f"{name}_raw", probabilityCol=f"{name}_prob")
-    if name == DECISION_TREE:
-        return DecisionTreeClassifier(maxDepth=settings.tree_depth, maxBins=settings.max_bins,
-                                      impurity="gini", minInstancesPerNode=1, minInfoGain=0.0,
-                                      seed=settings.seed, **cols)
-    if name == RANDOM_FOREST:
-        return RandomForestClassifier(numTrees=settings.forest_trees,
-                                      maxDepth=settings.tree_depth, maxBins=settings.max_bins,
-                                      impurity="gini", featureSubsetStrategy="auto",
-                                      bootstrap=True, subsamplingRate=1.0,
-                                      seed=settings.seed, **cols)
-    if name == NAIVE_BAYES:
-        return NaiveBayes(modelType="multinomial", smoothing=settings.smoothing, **cols)
-    if name == LOGISTIC_REGRESSION:
-        return LogisticRegression(maxIter=settings.lr_max_iter, regParam=0.0,
-                                  elasticNetParam=0.0, tol=settings.lr_tol, family="auto",
-                                  fitIntercept=True, standardization=True, **cols)
-    raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
+def default_models(settings: ModelSettings = ModelSettings()) -> dict[str, Estimator]:
+    """The four classifiers by name, unfitted."""
+    tree = dict(maxDepth=settings.tree_depth, maxBins=settings.max_bins, impurity="gini", seed=settings.seed)
+    return {
+        DECISION_TREE: DecisionTreeClassifier(minInstancesPerNode=1, minInfoGain=0.0, **tree),
+        RANDOM_FOREST: RandomForestClassifier(numTrees=settings.forest_trees, featureSubsetStrategy="auto",
+                                              bootstrap=True, subsamplingRate=1.0, **tree),
+        NAIVE_BAYES: NaiveBayes(modelType="multinomial", smoothing=settings.smoothing),
+        LOGISTIC_REGRESSION: logistic_regression(0.0, settings),
+    }
+
+
+def logistic_regression(penalty: float, settings: ModelSettings = ModelSettings()) -> LogisticRegression:
+    """Softmax regression with an L2 penalty."""
+    return LogisticRegression(maxIter=settings.lr_max_iter, regParam=penalty, elasticNetParam=0.0,
+                              tol=settings.lr_tol, family="auto", fitIntercept=True, standardization=True)
+
+
+def fitted(name: str, model: Estimator, rows: DataFrame) -> Model:
+    """Fit any MLlib classifier on ``features`` and ``class_index``; it will write to ``<name>_...`` columns."""
+    if not name.isidentifier():
+        raise ValueError(f"a model's name is part of column names and can't be {name!r}")
+    columns = {"featuresCol": "features", "labelCol": "class_index", "predictionCol": f"{name}_index",
+               "rawPredictionCol": f"{name}_raw", "probabilityCol": f"{name}_prob"}
+    return model.fit(rows, {model.getParam(k): v for k, v in columns.items() if model.hasParam(k)})
 
 
 @dataclass
@@ -134,6 +132,12 @@ class TopicModels:
             raise ValueError(f"models not fitted: {missing}")
         return self.predict_features(self.featurize(rows, text), names, text, probabilities)
 
+    def with_topics(self, rows: DataFrame, names: Iterable[str] = MODEL_NAMES) -> DataFrame:
+        """``rows`` (with a ``caption``) plus one ``<name>_prediction`` topic name per model."""
+        scored = self.score(rows, names)
+        return scored.select(*rows.columns, *[
+            self.codec.decode(f"{m}_code").alias(f"{m}_prediction") for m in names])
+
     # ------------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
         """Write vocabulary, label mapping, settings and every model under a new ``path``.
@@ -150,14 +154,13 @@ class TopicModels:
             "profile": self.profile,
             "n_docs": self.featurizer.n_docs,
             "vocab_size": self.featurizer.vocab_size,
-            "models": sorted(self.models),
+            "models": list(self.models),
         }
         (spark.createDataFrame([(json.dumps(meta),)], "value string")
          .coalesce(1).write.mode("errorifexists").text(f"{path}/meta"))
         (self.featurizer.table.select("term", "term_index", "term_count", "doc_freq", "idf")
          .write.mode("errorifexists").parquet(f"{path}/vocabulary"))
-        for name, model in self.models.items():
-            model.write().save(f"{path}/models/{name}")
+        PipelineModel(list(self.models.values())).save(f"{path}/models")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModels":
@@ -167,7 +170,6 @@ class TopicModels:
         featurizer = Featurizer.from_table(spark.read.parquet(f"{path}/vocabulary"),
                                            meta["n_docs"], meta.get("vocab_size",
                                                                     DEFAULT_VOCAB_SIZE))
-        models = {name: _MODEL_CLASSES[name].load(f"{path}/models/{name}")
-                  for name in meta["models"]}
+        models = dict(zip(meta["models"], PipelineModel.load(f"{path}/models").stages, strict=True))
         return cls(codec, ClassIndex(tuple(meta["classes"])), featurizer,
                    tuple(meta["stop_words"]), meta["profile"], models)

@@ -7,10 +7,11 @@ beyond a hash per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.labels import LabelCodec
+from topicflow.session import fresh_path
 
 TRAIN = "train"
 TEST = "test"
@@ -22,13 +23,13 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def labelled_rows(posts: DataFrame, codec: LabelCodec, text: str = "caption",
-                  label: str = "label", keep: tuple[str, ...] = ()) -> DataFrame:
+                  label: str = "label", keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
     """Posts with both text and label present, with their topic ``code``.
 
     Nulls in other columns do not matter; empty captions and unknown labels
     stay (the latter as the fallback code). Repeats are kept.
     """
-    cols = ["post_id", *keep, text]
+    cols = [*keep, text]
     return (posts.where(F.col(text).isNotNull() & F.col(label).isNotNull())
             .select(*cols, codec.encode(label).alias("code")))
 
@@ -56,30 +57,42 @@ def with_split(df: DataFrame, text: str = "caption", seed: int = 42,
             .withColumn("side", split_side("bucket", train_share)))
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: list[Column]) -> DataFrame:
-    """One row per ``key``: the greatest row by ``order_by``.
+def latest_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+    """One row per ``key``: the greatest row by the columns ``order_by``, then by the others.
 
-    Implemented as a ``max`` over a struct of the ordering columns and the
-    row, which Spark aggregates partially before the shuffle, so a key with
-    millions of rows never gathers in one task.
+    Implemented as a ``max`` over a struct of the row, which Spark aggregates
+    partially before the shuffle, so a key with millions of rows never gathers
+    in one task. Null sorts first, strings by code point.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)],
-                      F.struct(*others).alias("_row"))
-    return (df.groupBy(key).agg(F.max(packed).alias("_best"))
-            .select(key, *[F.col(f"_best._row.{c}").alias(c) for c in others])
-            .select(*df.columns))
+    others = [c for c in df.columns if c != key and c not in order_by]
+    row = F.max(F.struct(*order_by, *others)).alias("_row")
+    return df.groupBy(key).agg(row).select(key, "_row.*").select(*df.columns)
 
 
 def dedupe_latest(posts: DataFrame, tie_column: str = "label") -> DataFrame:
     """One current row per post: latest ``collected_at``; ties to the greatest tie column.
 
-    Struct ordering puts null first, so a null tie value loses to any string;
-    string ordering is by code point. Exact repeats collapse to one row.
+    Exact repeats collapse to one row.
     """
-    rest = [c for c in posts.columns if c not in ("post_id", "collected_at", tie_column)]
-    return latest_per_key(posts, "post_id",
-                          [F.col("collected_at"), F.col(tie_column)] + [F.col(c) for c in rest])
+    return latest_per_key(posts, "post_id", ["collected_at", tie_column])
+
+
+def with_rank(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in the given order, which must leave no ties, without sorting them in one task.
+
+    Rows are dealt out by range and written to the work folder; each range
+    is numbered on its own, from where the ranges before it end.
+    """
+    spark = rows.sparkSession
+    path = fresh_path(spark, "ranges")
+    rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    dealt = spark.read.parquet(path)
+    sizes = sorted(dealt.groupBy("_range").count().collect())
+    starts = spark.createDataFrame([(part, sum(n for _, n in sizes[:k])) for k, (part, _) in enumerate(sizes)],
+                                   "_range int, _start bigint")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + place)
+            .drop("_range", "_start"))
 
 
 QUARANTINE_REASONS = ("null_caption", "blank_caption", "null_label", "unknown_label")

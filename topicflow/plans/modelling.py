@@ -9,17 +9,26 @@ pass computes every model's counts, which are then unpivoted.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import UNICODE
-from topicflow.operators.models import MODEL_NAMES, NAIVE_BAYES
-from topicflow.operators.prepare import TRAIN
+from topicflow.functions.text import UNICODE, with_term_bag
+from topicflow.functions.time import utc_day
+from topicflow.operators.features import BROADCAST_VOCAB_MAX
+from topicflow.operators.models import MODEL_NAMES, NAIVE_BAYES, default_models
+from topicflow.operators.models import logistic_regression as regularised
+from topicflow.operators.prepare import TEST, TRAIN, latest_per_key
 from topicflow.plans import sql_fragments as sqlf
-from topicflow.plans.training import RunSettings, TrainingRun, training_run
+from topicflow.plans.featurizing import naive_bayes_parameters_of
+from topicflow.plans.training import Corpus, RunSettings, TrainingRun, training_run
 from topicflow.session import fresh_path
 from topicflow.sources.tables import Tables
 
@@ -177,29 +186,74 @@ def accuracy_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_correct") / F.col("n_test")).alias("accuracy"))
 
 
-# --------------------------------------------------------------------- all four models
+def final_topic_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new post's latest version with one topic, by a vote of the four models.
 
-def evaluation_rows(run: TrainingRun) -> DataFrame:
-    """Test rows with post_id, caption, label_ and four ``<model>_prediction`` names."""
-    scored = run.score_test(MODEL_NAMES)
-    return scored.select(
-        "post_id", "caption", run.codec.decode("code").alias("label_"),
-        *[run.codec.decode(f"{m}_code").alias(f"{m}_prediction") for m in MODEL_NAMES])
+    Where names have equally many votes, the model that was right most often
+    on the test rows decides among those that voted for one of them.
+    """
+    run = _run(spark, tables_dir)
+    correct = {r.model: r.n_correct for r in comparison_of(run.score_test(MODEL_NAMES)).collect()}
+    best_last = sorted(reversed(MODEL_NAMES), key=correct.get)
+    new = Tables(spark, tables_dir).new_posts.select("post_id", "collected_at", "caption")
+    latest = latest_per_key(new, "post_id", ["collected_at", "caption"]).select("post_id", "caption")
+    named = run.bundle.with_topics(latest)
+    named_by = {m: F.col(f"{m}_prediction") for m in MODEL_NAMES}
+    ballots = F.array(*[F.struct(
+        sum((other == own).cast("int") for other in named_by.values()).alias("votes"),
+        F.lit(best_last.index(m)).alias("place"), own.alias("topic")) for m, own in named_by.items()])
+    won = named.withColumn("won", F.when(F.col("caption").isNotNull(), F.array_max(ballots)))
+    return won.select(*named.columns, "won.topic", F.coalesce("won.votes", F.lit(0)).alias("n_votes"))
+
+
+def explain_predictions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each new post, the ``k`` terms that most favour its Naive Bayes topic over the runner-up.
+
+    A term's pull is its weight in the caption times the difference between
+    its log weights for the two topics. The log weights are joined to each
+    post's terms, and only the terms in favour are gathered again by post.
+    """
+    run = _run(spark, tables_dir)
+    bundle = run.fit(NB)
+    new = Tables(spark, tables_dir).new_posts.where("caption is not null").select("post_id", "caption")
+    scored = bundle.models[NAIVE_BAYES].transform(bundle.featurize(new))
+    ranked = F.reverse(F.array_sort(F.transform(vector_to_array(f"{NAIVE_BAYES}_raw"), lambda x, i: F.struct(
+        x.alias("score"), (-i).alias("index")))))
+    posts = (scored.select(F.monotonically_increasing_id().alias("row"), "post_id", "terms", ranked.alias("ranked"))
+             .withColumns({name: run.classes.to_code(-F.get("ranked", F.lit(i))["index"])
+                           for i, name in enumerate(("code", "other"))}))
+    thetas = (naive_bayes_parameters_of(run).groupBy("term")
+              .agg(F.map_from_entries(F.collect_list(F.struct("code", "theta"))).alias("theta"))
+              .join(run.featurizer.table.select("term", "idf"), "term"))
+    terms = (with_term_bag(posts, "terms").select("row", "post_id", "code", "other", F.explode_outer("bag").alias("e"))
+             .select("*", F.col("e.term").alias("term"))
+             .join(F.broadcast(thetas) if run.featurizer.size <= BROADCAST_VOCAB_MAX else thetas, "term", "left"))
+    pull = F.col("e.count") * F.col("idf") * (F.col("theta")[F.col("code")] - F.col("theta")[F.col("other")])
+    # collect_list leaves out nulls, so a post without a pulling term gets empty lists.
+    per_post = (terms.withColumn("pull", pull).groupBy("row").agg(
+        *(F.first(c).alias(c) for c in ("post_id", "code", "other")),
+        F.slice(F.array_sort(F.collect_list(F.when(F.col("pull") > 0, F.struct(
+            (-F.col("pull")).alias("minus"), "term")))), 1, k).alias("top")))
+    return per_post.select(
+        "post_id", run.codec.decode("code").alias("predicted_name"), run.codec.decode("other").alias("runner_up_name"),
+        F.col("top.term").alias("terms"), F.transform("top.minus", lambda x: -x).alias("pulls"))
 
 
-def scoring_rows(run: TrainingRun, rows: DataFrame) -> DataFrame:
-    """``rows`` (post_id, caption) labelled by all four models, one row per input row."""
-    run.fit(MODEL_NAMES)
-    scored = run.bundle.score(rows.select("post_id", "caption"), MODEL_NAMES, "caption")
-    return scored.select("post_id", "caption",
-                         *[run.codec.decode(f"{m}_code").alias(f"{m}_prediction")
-                           for m in MODEL_NAMES])
+# --------------------------------------------------------------------- all four models
+
+def evaluation_rows(run: TrainingRun) -> DataFrame:
+    """Test rows with post_id (if there is one), caption, label_ and each model's ``<model>_prediction``."""
+    decode = run.codec.decode
+    return run.score_test().select(
+        *run.ids[:1], "caption", decode("code").alias("label_"),
+        *[decode(f"{m}_code").alias(f"{m}_prediction") for m in run.models])
 
 
-def comparison_of(scored: DataFrame, truth: str = "code", names=MODEL_NAMES) -> DataFrame:
-    """One accuracy row per model from a table with ``truth`` and ``<model>_code`` columns."""
+def comparison_of(scored: DataFrame, names: Iterable[str] = MODEL_NAMES, truth: str = "code",
+                  suffix: str = "_code") -> DataFrame:
+    """One accuracy row per model from a table with ``truth`` and ``<model><suffix>`` columns."""
     aggs = [F.count(F.lit(1)).alias("n_test")]
-    aggs += [F.count(F.when(F.col(f"{m}_code") == F.col(truth), 1)).alias(m) for m in names]
+    aggs += [F.count(F.when(F.col(m + suffix) == F.col(truth), 1)).alias(m) for m in names]
     agg = scored.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(m).alias("model"), F.col(m).alias("n_correct"))
@@ -293,34 +347,108 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                       _ratio(F.col("r.n_agree"), F.col("n_rows")).alias("agree_rate"))
 
 
-def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5,
-                             parallelism: int = 5) -> DataFrame:
-    """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others.
+def holdout_counts(spark: SparkSession, corpus: Corpus, sides: Mapping[int, Column],
+                   models: Mapping[str, Estimator] | None = None, parallelism: int = 5) -> DataFrame:
+    """Fit and test the models once for each way to cut the corpus.
 
-    Like MLlib's ``CrossValidator(parallelism=...)``, up to ``parallelism``
-    folds are fitted at once from driver threads, so their many small jobs
-    (one per optimiser step or tree level) overlap on the cluster. Each
-    fold's four result rows are written to a table under the work folder
-    before its cached rows are released.
+    ``sides`` maps numbers to rules that give each row's side. Like MLlib's
+    ``CrossValidator(parallelism=...)``, up to ``parallelism`` cuts are fitted
+    at once from driver threads, so their many small jobs overlap on the
+    cluster. Returns cut, n_train, model, n_test, n_correct and accuracy.
     """
-    t = Tables(spark, tables_dir)
-    out = fresh_path(spark, "cross_validation")
+    out = fresh_path(spark, "holdout-counts")
 
-    def run_fold(fold: int) -> None:
-        run = TrainingRun(t.posts, t.categories, t.stop_words,
-                          RunSettings(holdout_fold=fold, folds=folds))
+    def run_cut(number: int) -> None:
+        run = TrainingRun(corpus, models=models, side=sides[number])
         try:
-            comparison_of(run.score_test(MODEL_NAMES)).select(
-                "model", F.lit(fold).cast("int").alias("fold"), "n_test", "n_correct",
-                "accuracy").write.mode("errorifexists").parquet(f"{out}/fold-{fold}")
+            comparison_of(run.score_test(), tuple(run.models)).select(
+                F.lit(number).alias("cut"), F.lit(run.featurizer.n_docs).cast("long").alias("n_train"), "*",
+            ).write.parquet(f"{out}/{number}")
         finally:
             run.release()
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        for done in [pool.submit(run_fold, k) for k in range(folds)]:
-            done.result()
-    return spark.read.parquet(*[f"{out}/fold-{k}" for k in range(folds)]).select(
-        "model", "fold", "n_test", "n_correct", "accuracy")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(run_cut, sides))
+    return spark.read.parquet(*[f"{out}/{number}" for number in sides])
+
+
+def fold_sides(folds: int, buckets: int = 100) -> dict[int, Column]:
+    """For each fold of the first ``buckets`` split buckets, a rule that tests on it and trains on the others."""
+    fold = F.floor(F.col("bucket") * folds / buckets)
+    return {k: F.when(F.col("bucket") < buckets, F.when(fold == k, TEST).otherwise(TRAIN)) for k in range(folds)}
+
+
+def _corpus(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> Corpus:
+    t = Tables(spark, tables_dir)
+    return Corpus.of(t.posts, t.categories, t.stop_words, keep=keep).store()
+
+
+def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others."""
+    return holdout_counts(spark, _corpus(spark, tables_dir), fold_sides(folds)).select(
+        "model", F.col("cut").alias("fold"), "n_test", "n_correct", "accuracy")
+
+
+def candidate_models() -> dict[str, Estimator]:
+    """The four default models, and Naive Bayes and regression with other settings."""
+    return default_models() | {
+        "naive_bayes_light": NaiveBayes(smoothing=0.1), "naive_bayes_heavy": NaiveBayes(smoothing=10.0),
+        "ridge_light": regularised(0.01), "ridge_heavy": regularised(0.1)}
+
+
+def model_selection(spark: SparkSession, tables_dir: str, candidates: Mapping[str, Estimator] | None = None,
+                    folds: int = 4, bundle_path: str | None = None) -> DataFrame:
+    """Choose a model by cross-validation on the training side and measure it on the test side.
+
+    The candidate with most correct predictions over all folds wins, the
+    first of equals. It is fitted again on the whole training side, saved as a
+    bundle for scoring, and only then meets the test rows.
+    """
+    candidates = dict(candidates or candidate_models())
+    corpus, settings = _corpus(spark, tables_dir), RunSettings()
+    counts = holdout_counts(spark, corpus, fold_sides(folds, settings.train_share), candidates)
+    found = {r.model: r for r in counts.groupBy("model").agg(
+        F.sum("n_test").alias("n_rows"), F.sum("n_correct").alias("n_correct")).collect()}
+    winner = max(candidates, key=lambda name: found[name].n_correct)
+    run = TrainingRun(corpus, settings, {winner: candidates[winner]})
+    try:
+        run.fit().save(bundle_path or fresh_path(spark, "selected-model"))
+        measured = comparison_of(run.score_test(), (winner,)).first().accuracy
+    finally:
+        run.release()
+    rows = [(name, found[name].n_rows, found[name].n_correct, found[name].n_correct / found[name].n_rows,
+             name == winner, measured if name == winner else None) for name in candidates]
+    return spark.createDataFrame(rows, "candidate string, n_rows bigint, n_correct bigint, cv_accuracy double, "
+                                       "chosen boolean, test_accuracy double")
+
+
+def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each month after the first, how well Naive Bayes trained on all earlier posts labels it.
+
+    While the earlier posts hold no term, their most frequent topic is the
+    prediction. The driver sees one count per month and topic.
+    """
+    corpus = _corpus(spark, tables_dir, keep=("posted_at",))
+    month = F.trunc(utc_day("posted_at"), "month")
+    counted = (corpus.rows.where("posted_at is not null").groupBy(month.alias("month"), "code")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("terms")).alias("n_terms")).collect())
+    months = sorted({r.month for r in counted})
+    with_terms = [m for m in months if any(r.n_terms for r in counted if r.month < m)]
+    rows = []
+    for m in months[1:len(months) - len(with_terms)]:
+        earlier, own = Counter(), Counter({r.code: r.n for r in counted if r.month == m})
+        for r in counted:
+            earlier[r.code] += r.n * (r.month < m)
+        right = own[min(earlier, key=lambda code: (-earlier[code], code))]
+        rows.append((m, earlier.total(), own.total(), right, right / own.total()))
+    columns = "month date, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
+    by_priors = spark.createDataFrame(rows, columns)
+    if not with_terms:
+        return by_priors
+    sides = {m.year * 100 + m.month: F.when(month < F.lit(m), TRAIN).when(month == F.lit(m), TEST) for m in with_terms}
+    counts = holdout_counts(spark, corpus, sides, {NAIVE_BAYES: default_models()[NAIVE_BAYES]})
+    first_day = F.make_date(F.floor(F.col("cut") / 100).cast("int"), F.col("cut") % 100, F.lit(1))
+    return by_priors.union(counts.select(first_day.alias("month"), "n_train", "n_test", "n_correct", "accuracy"))
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,11 +487,11 @@ def account_label_noise(spark: SparkSession, tables_dir: str, folds: int = 5) ->
     Each row is predicted by a model fitted on the other folds, so neither it
     nor a copy of its caption vouches for its own label.
     """
-    t, out = Tables(spark, tables_dir), fresh_path(spark, "label_noise")
-    for fold in range(folds):
-        run = TrainingRun(t.posts, t.categories, t.stop_words, RunSettings(holdout_fold=fold, folds=folds))
+    corpus, out = _corpus(spark, tables_dir), fresh_path(spark, "label_noise")
+    differs = F.col("naive_bayes_code") != F.col("code")
+    for fold, side in fold_sides(folds).items():
+        run = TrainingRun(corpus, side=side)
         try:
-            differs = F.col("naive_bayes_code") != F.col("code")
             (run.score_test(NB).groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(differs, 1)).alias("n_disagree"))
              .write.parquet(f"{out}/fold-{fold}"))
@@ -371,7 +499,8 @@ def account_label_noise(spark: SparkSession, tables_dir: str, folds: int = 5) ->
             run.release()
     per = (spark.read.parquet(*(f"{out}/fold-{k}" for k in range(folds))).groupBy("account_id")
            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_disagree").alias("n_disagree")))
-    return per.join(t.accounts.select("account_id", "handle"), "account_id", "left").select(
+    accounts = Tables(spark, tables_dir).accounts.select("account_id", "handle")
+    return per.join(accounts, "account_id", "left").select(
         "account_id", "handle", "n_rows", "n_disagree", (F.col("n_disagree") / F.col("n_rows")).alias("noise_share"))
 
 

@@ -17,10 +17,12 @@ classifier iterates over them many times.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.labels import ClassIndex, LabelCodec
@@ -28,17 +30,18 @@ from topicflow.functions.text import ASCII, PROFILE_STOP_LANGS, check_profile
 from topicflow.functions.text import terms as terms_expr
 from topicflow.operators.features import DEFAULT_VOCAB_SIZE, Featurizer
 from topicflow.operators.models import (
-    DECISION_TREE,
-    MODEL_NAMES,
-    RANDOM_FOREST,
+    TREE_LEARNERS,
     ModelSettings,
     TopicModels,
-    estimator,
+    default_models,
+    fitted,
 )
-from topicflow.operators.prepare import TEST, TRAIN, labelled_rows, with_split
-from topicflow.session import file_states
+from topicflow.operators.prepare import TEST, TRAIN, labelled_rows, split_bucket, split_side
+from topicflow.session import file_states, fresh_path
 from topicflow.sources.tables import Tables
 
+# Columns that name a post and its author; a corpus may lack them.
+ID_COLUMNS = ("post_id", "account_id")
 # A stop-word list longer than this is not a stop-word list; refuse to inline it.
 MAX_STOP_WORDS = 100_000
 # Rows in one partition of the training vectors. The number of partitions follows from
@@ -59,10 +62,6 @@ class RunSettings:
     # MLlib's trees hold four bytes for each row and vocabulary term while they grow, so
     # they learn from at most about this many rows. Everything else uses all rows.
     tree_rows: int = 200_000
-    # Cross-validation: when set, bucket fold ``holdout_fold`` of ``folds`` is the
-    # test side (fold = bucket * folds // 100) and every other fold trains.
-    holdout_fold: int | None = None
-    folds: int = 5
 
     def with_profile(self, profile: str) -> "RunSettings":
         return replace(self, profile=check_profile(profile))
@@ -78,30 +77,64 @@ def stop_word_list(stop_words: DataFrame, profile: str = ASCII) -> tuple[str, ..
     return tuple(sorted(r["word"] for r in rows))
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Labelled rows with their code, split bucket and terms, and what these were made with.
+
+    Of the columns post_id and account_id, ``rows`` has those that the posts have.
+    """
+
+    rows: DataFrame
+    codec: LabelCodec
+    stop_words: tuple[str, ...]
+    profile: str
+    stored: bool = False
+
+    @classmethod
+    def of(cls, posts: DataFrame, categories: DataFrame, stop_words: DataFrame,
+           settings: RunSettings = RunSettings(), keep: tuple[str, ...] = ()) -> "Corpus":
+        codec = LabelCodec.from_table(categories)
+        words = stop_word_list(stop_words, settings.profile)
+        ids = tuple(c for c in ID_COLUMNS if c in posts.columns)
+        rows = (labelled_rows(posts, codec, keep=ids + keep)
+                .withColumn("bucket", split_bucket("caption", settings.seed))
+                .withColumn("terms", terms_expr("caption", words, settings.profile)))
+        return cls(rows, codec, words, settings.profile)
+
+    def store(self) -> "Corpus":
+        """Write the rows to the work folder, so that several runs share one tokenisation."""
+        spark = self.rows.sparkSession
+        path = fresh_path(spark, "corpus")
+        self.rows.write.parquet(path)
+        return replace(self, rows=spark.read.parquet(path), stored=True)
+
+
 class TrainingRun:
-    """Labelled rows with sides and terms, the featuriser and (lazily) the models."""
+    """A corpus cut into two sides, the featuriser and (lazily) the models.
+
+    ``models`` maps names to unfitted MLlib classifiers, by default the four
+    of ``default_models``. ``side`` gives ``train`` or ``test`` for each row of
+    the corpus, or null for rows to leave out; by default the bucket decides.
+    """
 
-    def __init__(self, posts: DataFrame, categories: DataFrame, stop_words: DataFrame,
-                 settings: RunSettings = RunSettings()):
+    def __init__(self, corpus: Corpus, settings: RunSettings = RunSettings(),
+                 models: Mapping[str, Estimator] | None = None, side: Column | None = None):
         self.settings = settings
-        self.codec = LabelCodec.from_table(categories)
-        self.stop_words = stop_word_list(stop_words, settings.profile)
-        base = labelled_rows(posts, self.codec, keep=("account_id",))
-        base = with_split(base, "caption", settings.seed, settings.train_share)
-        if settings.holdout_fold is not None:
-            fold = F.floor(F.col("bucket") * settings.folds / 100)
-            base = base.withColumn("side", F.when(fold == settings.holdout_fold, F.lit(TEST))
-                                   .otherwise(F.lit(TRAIN)))
-        self.labelled = base.withColumn(
-            "terms", terms_expr("caption", self.stop_words, settings.profile))
+        self.models = dict(default_models(settings.models) if models is None else models)
+        self.codec = corpus.codec
+        self.labelled = corpus.rows.withColumn(
+            "side", split_side("bucket", settings.train_share) if side is None else side)
+        self.ids = [c for c in ID_COLUMNS if c in self.labelled.columns]
+        self.keys = [c for c in self.ids if c == "post_id"] + ["caption_hash"]
         # The training side is read again by the vocabulary, the vectors and the
         # trees, so it is tokenised once and kept, without the caption text (a hash
         # stands in for it as a row key). The test side is a projection of the scan
         # and is recomputed when scored.
         self.train = (self.labelled.where(F.col("side") == TRAIN)
-                      .select("post_id", "code", F.xxhash64("caption").alias("caption_hash"),
-                              "terms")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+                      .withColumn("caption_hash", F.xxhash64("caption"))
+                      .select(*self.keys, "code", "terms"))
+        if not corpus.stored:
+            self.train.persist(StorageLevel.MEMORY_AND_DISK)
         self.test = self.labelled.where(F.col("side") == TEST)
         # Row count and codes present in one pass; the code set is bounded by the dictionary.
         stats = self.train.agg(F.count(F.lit(1)).alias("n"),
@@ -112,7 +145,7 @@ class TrainingRun:
         self.featurizer = Featurizer.fit(self.train, "terms", settings.vocab_size, stats["n"])
         self.classes = ClassIndex.from_codes(stats["codes"])
         self.bundle = TopicModels(self.codec, self.classes, self.featurizer,
-                                  self.stop_words, settings.profile)
+                                  corpus.stop_words, corpus.profile)
         self._train_vectors: DataFrame | None = None
 
     @property
@@ -124,12 +157,12 @@ class TrainingRun:
         if self._train_vectors is None:
             parts = self.settings.train_partitions or math.ceil(
                 self.featurizer.n_docs / ROWS_PER_PARTITION)
-            rows = (self.train.repartition(parts, "post_id", "caption_hash")
-                    .sortWithinPartitions("post_id", "caption_hash", "code"))
+            rows = (self.train.repartition(parts, *self.keys)
+                    .sortWithinPartitions(*self.keys, "code"))
             vectors = self.featurizer.vectors(rows, "terms", "features")
             self._train_vectors = (vectors.select(
                 self.classes.to_index("code").alias("class_index"), "features",
-                F.pmod(F.xxhash64("post_id", "caption_hash"), F.lit(1_000_000)).alias("pick"))
+                F.pmod(F.xxhash64(*self.keys), F.lit(1_000_000)).alias("pick"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
         return self._train_vectors
 
@@ -139,20 +172,21 @@ class TrainingRun:
         vectors = self.train_vectors()
         return vectors if share >= 1 else vectors.where(F.col("pick") < int(share * 1_000_000))
 
-    def fit(self, names=MODEL_NAMES) -> TopicModels:
-        """Fit the named models that are not fitted yet; return the bundle."""
-        for name in names:
-            if name in self.bundle.models:
-                continue
-            rows = self.tree_vectors() if name in (DECISION_TREE, RANDOM_FOREST) else self.train_vectors()
-            self.bundle.models[name] = estimator(name, self.settings.models).fit(rows)
+    def fit(self, names: Iterable[str] | None = None) -> TopicModels:
+        """Fit the named models (all by default) that are not fitted yet; return the bundle."""
+        for name in names or self.models:
+            if name not in self.bundle.models:
+                model = self.models[name]
+                rows = self.tree_vectors() if isinstance(model, TREE_LEARNERS) else self.train_vectors()
+                self.bundle.models[name] = fitted(name, model, rows)
         return self.bundle
 
-    def score_test(self, names=MODEL_NAMES, probabilities: bool = False) -> DataFrame:
-        """Test-side rows with ``post_id, account_id, caption, code`` and model codes."""
-        self.fit(names)
-        rows = self.test.select("post_id", "account_id", "caption", "code")
-        return self.bundle.score(rows, names, "caption", probabilities)
+    def score_test(self, names: Iterable[str] | None = None, probabilities: bool = False) -> DataFrame:
+        """Test-side rows with their ids, ``caption``, ``code`` and the models' codes."""
+        names = tuple(names or self.models)
+        rows = self.test.select(*self.ids, "caption", "code", "terms")
+        return self.fit(names).predict_features(
+            self.featurizer.vectors(rows), names, probabilities=probabilities)
 
     def release(self) -> None:
         if self._train_vectors is not None:
@@ -160,6 +194,12 @@ class TrainingRun:
         self.train.unpersist()
 
 
+def new_run(posts: DataFrame, categories: DataFrame, stop_words: DataFrame,
+            settings: RunSettings = RunSettings(), models: Mapping[str, Estimator] | None = None) -> TrainingRun:
+    """A run over posts that need no more than ``caption`` and ``label``."""
+    return TrainingRun(Corpus.of(posts, categories, stop_words, settings), settings, models)
+
+
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
@@ -175,6 +215,6 @@ def training_run(spark: SparkSession, tables_dir: str,
     key = (spark.sparkContext.applicationId, files, settings)
     run = _RUNS.get(key)
     if run is None:
-        run = TrainingRun(t.posts, t.categories, t.stop_words, settings)
+        run = new_run(t.posts, t.categories, t.stop_words, settings)
         _RUNS[key] = run
     return run
