@@ -107,14 +107,9 @@ def term_count_quantiles_approx(spark: SparkSession, tables_dir: str,
 def distinct_terms_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per topic, a HyperLogLog estimate of its distinct terms (relative error ``rsd``)."""
     codec, rows = _labelled_terms(Tables(spark, tables_dir))
-    exploded = rows.select(codec.decode("code").alias("label_name"),
-                           F.explode("terms").alias("term"))
-    named = rows.select(codec.decode("code").alias("label_name")).distinct()
-    counts = exploded.groupBy("label_name").agg(
-        F.approx_count_distinct("term", rsd).alias("n_terms_approx"))
-    # Topics whose rows hold no term at all still get a row, with 0.
-    return named.join(counts, "label_name", "left").select(
-        "label_name", F.coalesce("n_terms_approx", F.lit(0)).cast("long").alias("n_terms_approx"))
+    # Rows without a term stay as nulls, which don't count, so their topic is listed with 0.
+    return (rows.select(codec.decode("code").alias("label_name"), F.explode_outer("terms").alias("term"))
+            .groupBy("label_name").agg(F.approx_count_distinct("term", rsd).alias("n_terms_approx")))
 
 
 def top_terms_approx_new_posts(spark: SparkSession, tables_dir: str, k: int = 100,

@@ -9,6 +9,7 @@ gets a private temporary folder, which is what single-machine tests use.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,7 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs on a cluster need a shared folder for "
             "checkpoints and outputs")
