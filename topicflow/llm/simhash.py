@@ -134,6 +134,21 @@ def links(prints: DataFrame) -> DataFrame:
     return pairs.union(met).distinct()
 
 
+def group_names(prints: DataFrame) -> DataFrame:
+    """The smallest doc_id of each distinct fingerprint's group, as print and component_id."""
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    groups = connected(links(firsts.select("print"))).select(F.col("node").alias("print"), "root")
+    named = (firsts.join(groups, "print").groupBy("root").agg(F.min("first").alias("least"))
+             .join(groups, "root").select("print", "least"))
+    return firsts.join(named, "print", "left").select("print", F.coalesce("least", "first").alias("component_id"))
+
+
+def fingerprinted(documents: DataFrame) -> DataFrame:
+    """Each document's doc_id and fingerprint ``print``, computed once."""
+    work_dir(documents.sparkSession)
+    return documents.select("doc_id", fingerprint("text").alias("print")).checkpoint()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id of its group of near duplicates.
 
@@ -142,22 +157,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     words share the fingerprint 0. Rows without a doc_id belong to groups
     but never name them; a group of such rows alone has no component_id.
     """
-    work_dir(documents.sparkSession)
-    prints = documents.select("doc_id", fingerprint("text").alias("print")).checkpoint()
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected(links(firsts.select("print"))).select(F.col("node").alias("print"), "root")
-    named = (firsts.join(groups, "print").groupBy("root").agg(F.min("first").alias("least"))
-             .join(groups, "root").select("print", "least"))
-    names = firsts.join(named, "print", "left").select("print", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(names, "print").select("doc_id", "print", "component_id")
+    prints = fingerprinted(documents)
+    return prints.join(group_names(prints), "print").select("doc_id", "print", "component_id")
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """Keep the document that names its group; of rows that repeat its id, one stays.
 
-    Rows without a doc_id can't be told apart and all stay.
+    Rows without a doc_id can't be told apart and all stay. Only the names of
+    the groups are needed, so copies are never gathered by their fingerprint.
     """
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id")
+    kept = group_names(fingerprinted(documents)).select(F.col("component_id").alias("doc_id"))
     named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.union(documents.where("doc_id is null"))
 
