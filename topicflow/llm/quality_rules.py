@@ -4,8 +4,8 @@ Two base rules reject a text of fewer than 10 words, or one in which over a
 fifth of the words lie in five-word windows that the text repeats. The other
 rules compare the text with its language: shares of character classes and of
 the language's most common words, each by Jensen-Shannon distance from the
-average document of that language. Short texts say too little about either
-and are not compared. Texts in a language without a word list, or without a
+average document of that language. Texts too short for one of the two are
+compared by the other only, or by neither. Texts in a language without a word list, or without a
 language, pass these comparisons.
 """
 
@@ -28,8 +28,12 @@ COMMON_WORDS = {
 WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Texts of fewer words are not compared with their language.
+#: The common words of texts with fewer words are not compared.
 LEAST_WORDS_COMPARED = 80
+#: The character classes of texts with fewer characters are not compared. Shares of 6 classes among n independent
+#: characters are off by a distance of sqrt(5 / (8 n ln 2)) by chance, which is half of MOST_CLASS_DISTANCE at n = 58.
+#: Characters of a class come in runs of about 4, so that it takes four times as many.
+LEAST_CHARS_COMPARED = 230
 #: Distances from 0 (as the language) to 1 (nothing in common).
 MOST_CLASS_DISTANCE = 0.25
 MOST_WORD_DISTANCE = 0.28
@@ -124,13 +128,20 @@ def with_measures(documents: DataFrame, name: str = "measures") -> DataFrame:
         word_counts(words, F.col("lang")).alias("common")).alias(name)).select("row.*", name)
 
 
+def long_enough(measures: Column) -> dict[str, Column]:
+    """Whether a text is long enough to compare its character classes and its common words."""
+    return {"classes": measures["classes"][5] >= LEAST_CHARS_COMPARED,
+            "common": measures["n_words"] >= LEAST_WORDS_COMPARED}
+
+
 def language_references(measured: DataFrame, name: str) -> DataFrame:
     """The average shares of character classes and common words, for each language with a word list."""
     m = F.col(name)
     n_common = max(map(len, COMMON_WORDS.values())) + 1
-    mean = lambda counts, size: F.array(*(F.avg(counts[k] / total(counts)) for k in range(size)))
-    return (measured.where(F.col("lang").isin(*COMMON_WORDS) & (m["n_words"] >= LEAST_WORDS_COMPARED))
-            .groupBy("lang").agg(mean(m["classes"], 6).alias("classes"), mean(m["common"], n_common).alias("common")))
+    mean = lambda kind, size: F.array(*(
+        F.avg(F.when(long_enough(m)[kind], m[kind][k] / total(m[kind]))) for k in range(size))).alias(kind)
+    return (measured.where(F.col("lang").isin(*COMMON_WORDS))
+            .groupBy("lang").agg(mean("classes", 6), mean("common", n_common)))
 
 
 def with_verdict(measured: DataFrame, name: str = "measures") -> DataFrame:
@@ -142,9 +153,9 @@ def with_verdict(measured: DataFrame, name: str = "measures") -> DataFrame:
     m = F.col(name)
 
     def compared(kind: str) -> Column:
-        known = [x for lang, r in references.items() for x in (F.lit(lang), F.array(*map(F.lit, r[kind])))]
+        known = [x for lang, r in references.items() for x in (F.lit(lang), F.array(*map(F.lit, r[kind])).cast("array<double>"))]
         own = F.create_map(*known)[F.col("lang")] if known else F.lit(None).cast("array<double>")
-        return F.when(m["n_words"] >= LEAST_WORDS_COMPARED, F.coalesce(distance(m[kind], own), F.lit(0.0))).otherwise(0.0)
+        return F.when(long_enough(m)[kind], F.coalesce(distance(m[kind], own), F.lit(0.0))).otherwise(0.0)
 
     failed = (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
     classes, common = compared("classes"), compared("common")
