@@ -97,15 +97,20 @@ def entities(text: Column, kind: str) -> Column:
 
 def nearby_terms(text: Column, found: Column) -> Column:
     """Whole words around each entity, with their places in the text."""
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        sides = ((first, F.substring(text, first + 1, span["start"] - first), rf"(?<=[^\p{{L}}]){TERM}(?=[^\p{{L}}])"),
-                 (span["end"], F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)), rf"(?<=[^\p{{L}}]){TERM}(?=[^\p{{L}}])"))
-        return F.concat(*(F.transform(located(side, pattern, lambda v: F.lit(True)), lambda t: F.struct(
+    whole_word = rf"(?<=[^\p{{L}}]){TERM}(?=[^\p{{L}}])"
+
+    def around(padded: Column, span: Column) -> Column:
+        # Places in the text; the padded text has one character more before them.
+        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(-1))
+        sides = ((first, F.substring(padded, first + 2, span["start"] - first)),
+                 (span["end"], F.substring(padded, span["end"] + 2, F.lit(CONTEXT_CHARS))))
+        return F.concat(*(F.transform(located(side, whole_word, lambda v: F.lit(True)), lambda t: F.struct(
             span["value"].alias("entity"), F.lower(t["value"]).alias("term"),
-            (at + t["start"]).alias("start"), (at + t["end"]).alias("end"))) for at, side, pattern in sides))
+            (at + t["start"]).alias("start"), (at + t["end"]).alias("end"))) for at, side in sides))
 
-    return F.flatten(F.transform(found, around))
+    # With spaces around it, the text's first and last words have borders, but words that the context cuts have none.
+    return let(F.concat(F.lit(" "), text, F.lit(" ")), lambda padded: F.flatten(
+        F.transform(found, lambda span: around(padded, span))))
 
 
 def revealing(meetings: DataFrame, documents: DataFrame) -> DataFrame:
