@@ -12,6 +12,8 @@ mutual information with it, taken from all texts:
 with N words in the corpus. Their difference is the doubt that is left,
 ``log(n(term) / n(entity, term))``. A term that leaves less than
 ``MOST_DOUBT_BITS`` is a ``term`` span wherever it stands near the entity.
+Entities seen only once are judged too: a word that stands nowhere else in the
+corpus leads to its one place, and so to the address or number beside it.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from topicflow.session import fresh_path
 
 #: Terms are looked for within so many characters before and after an entity.
 CONTEXT_CHARS = 60
-#: A term says nothing about an entity that it was seen near less often.
-LEAST_MEETINGS = 3
 MOST_DOUBT_BITS = 0.5
 
 # Possessive repeats, and no start inside a run of the same characters except
@@ -114,9 +114,19 @@ def nearby_terms(text: Column, found: Column) -> Column:
 
 
 def revealing(meetings: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs of entity and term that leave too little doubt, judged over all texts."""
-    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("together")).where(
-        F.col("together") >= LEAST_MEETINGS)
+    """The pairs of entity and term that leave too little doubt, judged over all texts.
+
+    Of the entities around a term's only place, one is listed, which is enough to mark that place.
+    """
+    # An entity that is named twice around a word meets it once.
+    met = meetings.select("entity", "term", "row", "start").distinct()
+    often = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where("together > 1")
+    # Met once, a term leaves no doubt if that is its only place, and too much otherwise. Looking for such terms
+    # first keeps common words, which meet most entities once, out of the join.
+    once = (meetings.groupBy("term").agg(F.min("entity").alias("entity"), *(
+                f(c).alias(f"{name}_{c}") for c in ("row", "start") for name, f in (("min", F.min), ("max", F.max))))
+            .where("min_row = max_row and min_start = max_start").select("entity", "term", F.lit(1).alias("together")))
+    pairs = often.unionByName(once)
     everywhere = (documents.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
                   .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")))
     return (pairs.join(everywhere, "term")
