@@ -43,7 +43,8 @@ def rows(df):
 
 def test_odd_documents(spark):
     docs = [(5, "Some  Words\n\nhere, don't"), (3, None), (9, ""), (None, "no id"), (-4, "<|endoftext|> a  <|endoftext|>"),
-            (7, "É è é́ ΣΑΣ Σ İ"), (8, "long " * 300_000), (1, "x\ty 　z"), (2, "a\x01b \x01 c \x01"), (6, "\x01")]
+            (7, "É è é́ ΣΑΣ Σ İ"), (8, "long " * 300_000), (1, "x\ty 　z"), (2, "a\x01b \x01 c \x01"), (6, "\x01"),
+            *((10 + k, f"The {x}a {x}") for k, x in enumerate(["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"]))]
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     assert rows(archive_documents(df, FILE)) == expected(docs)
     assert archive_documents(df.limit(0), FILE).count() == 0

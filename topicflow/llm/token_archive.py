@@ -87,7 +87,9 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and the end id, packed."""
         if self.ignores_case and not pc.any(pc.match_substring(texts, "<|")).as_py():
-            texts = pc.ascii_lower(texts)
+            # Some letters and marks compose in lower case only, and the tokenizer composes before it lower-cases.
+            marked, lower = pc.match_substring_regex(texts, r"[A-Z]\p{M}"), pc.ascii_lower(texts)
+            texts = pc.if_else(marked, texts, lower) if pc.any(marked).as_py() else lower
         pieces, at, first = distinct_pieces(texts, self.safe)
         pieces = pieces.to_pylist()
         if new := [p for p in pieces if p not in self.known]:
