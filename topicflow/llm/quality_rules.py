@@ -5,8 +5,9 @@ fifth of the words lie in five-word windows that the text repeats. The other
 rules compare the text with its language: shares of character classes and of
 the language's most common words, each by Jensen-Shannon distance from the
 average document of that language. Texts too short for one of the two are
-compared by the other only, or by neither. Texts in a language without a word list, or without a
-language, pass these comparisons.
+compared by the other only, or by neither. Common words are compared only in
+languages with a word list. Texts in a rare language, or without one, are
+compared with all texts, by the classes that mean the same in every script.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LEAST_WORDS_COMPARED = 80
 #: characters are off by a distance of sqrt(5 / (8 n ln 2)) by chance, which is half of MOST_CLASS_DISTANCE at n = 58.
 #: Characters of a class come in runs of about 4, so that it takes four times as many.
 LEAST_CHARS_COMPARED = 230
+#: A language without a word list has an average document of its own from so many texts on.
+LEAST_TEXTS = 30
 #: Distances from 0 (as the language) to 1 (nothing in common).
 MOST_CLASS_DISTANCE = 0.25
 MOST_WORD_DISTANCE = 0.28
@@ -135,13 +138,19 @@ def long_enough(measures: Column) -> dict[str, Column]:
 
 
 def language_references(measured: DataFrame, name: str) -> DataFrame:
-    """The average shares of character classes and common words, for each language with a word list."""
+    """The average shares of character classes and common words, for each language with a word list or enough texts."""
     m = F.col(name)
     n_common = max(map(len, COMMON_WORDS.values())) + 1
     mean = lambda kind, size: F.array(*(
         F.avg(F.when(long_enough(m)[kind], m[kind][k] / total(m[kind]))) for k in range(size))).alias(kind)
-    return (measured.where(F.col("lang").isin(*COMMON_WORDS))
-            .groupBy("lang").agg(mean("classes", 6), mean("common", n_common)))
+    return (measured.where(F.col("lang").isNotNull()).groupBy("lang")
+            .agg(mean("classes", 6), mean("common", n_common), F.count_if(long_enough(m)["classes"]).alias("n"))
+            .where(F.col("lang").isin(*COMMON_WORDS) | (F.col("n") >= LEAST_TEXTS)))
+
+
+def any_script(classes: Column) -> Column:
+    """Digits, symbols and length; capitals, spaces and wide characters depend on the script."""
+    return F.array(classes[1], classes[4], classes[5])
 
 
 def with_verdict(measured: DataFrame, name: str = "measures") -> DataFrame:
@@ -151,11 +160,16 @@ def with_verdict(measured: DataFrame, name: str = "measures") -> DataFrame:
     """
     references = {r.lang: r for r in language_references(measured, name).collect()}
     m = F.col(name)
+    every = any_script(m["classes"])
+    overall = measured.where(long_enough(m)["classes"]).agg(*(F.avg(every[k] / total(every)) for k in range(3))).first()
 
     def compared(kind: str) -> Column:
         known = [x for lang, r in references.items() for x in (F.lit(lang), F.array(*map(F.lit, r[kind])).cast("array<double>"))]
         own = F.create_map(*known)[F.col("lang")] if known else F.lit(None).cast("array<double>")
-        return F.when(long_enough(m)[kind], F.coalesce(distance(m[kind], own), F.lit(0.0))).otherwise(0.0)
+        far = distance(m[kind], own)
+        if kind == "classes":
+            far = F.when(own.isNull(), distance(every, F.array(*map(F.lit, overall)).cast("array<double>"))).otherwise(far)
+        return F.when(long_enough(m)[kind], F.coalesce(far, F.lit(0.0))).otherwise(0.0)
 
     failed = (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
     classes, common = compared("classes"), compared("common")
