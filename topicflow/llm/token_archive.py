@@ -45,7 +45,7 @@ _DOCUMENT = np.dtype([("id", "<i8"), ("known", "u1"), ("n_ids", "<i8")])
 _CHECKPOINT = np.dtype([("place", "<i8"), ("size", "<i8"), ("n_ids", "<i8"), ("crc", "<u4")])
 #: Distinct pieces whose ids a task remembers.
 _REMEMBERED = 700_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 #: A control character that stands between pieces that are encoded together.
 _MARK = "\x01"
 
@@ -117,7 +117,7 @@ def unpacked(ids: pa.Scalar, kind: np.dtype) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def piece_encoder(definition: str, end_id: int) -> PieceEncoder:
-    """One encoder for all tasks of a Python worker, so that known pieces stay known."""
+    """One encoder for all tasks of a Python worker, since loading a tokenizer takes time."""
     return PieceEncoder(definition, end_id)
 
 
@@ -130,9 +130,14 @@ def token_ids(definition: str, end_id: int = END_ID) -> Callable[..., Column]:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(definition, end_id)
-        for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.binary()),
-                                    *(encoder.encode(part) for part in slices(texts, _SLICE_BYTES))])
+        try:
+            for texts in batches:
+                yield pa.concat_arrays([pa.array([], pa.binary()),
+                                        *(encoder.encode(part) for part in slices(texts, _SLICE_BYTES))])
+        finally:
+            # An idle worker keeps its memory, which later stages of the executor need.
+            encoder.known.clear()
+            pa.default_memory_pool().release_unused()
 
     return encode
 
