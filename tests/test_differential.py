@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
 
 from topicflow.functions import text
-from topicflow.operators.features import fit_vocabulary
+from topicflow.operators.features import term_stats, top_terms
 from topicflow.plans.training import stop_word_list
 
 
@@ -32,7 +32,7 @@ def test_terms_match_mllib_tokenizer_and_remover(spark, captions, stop_words):
 def test_vocabulary_matches_count_vectorizer(spark, captions, stop_words):
     words = stop_word_list(stop_words, text.ASCII)
     rows = captions.select(text.terms("caption", words).alias("terms"))
-    ours = {r["term"]: r["term_count"] for r in fit_vocabulary(rows).collect()}
+    ours = {r["term"]: r["term_count"] for r in top_terms(term_stats(rows)).collect()}
     model = CountVectorizer(inputCol="terms", outputCol="v").fit(rows)
     assert set(model.vocabulary) == set(ours)
 
@@ -40,8 +40,8 @@ def test_vocabulary_matches_count_vectorizer(spark, captions, stop_words):
 def test_vocabulary_ignores_partitioning(spark, captions, stop_words):
     words = stop_word_list(stop_words, text.ASCII)
     rows = captions.select(text.terms("caption", words).alias("terms"))
-    a = fit_vocabulary(rows.coalesce(1), vocab_size=50).collect()
-    b = fit_vocabulary(rows.repartition(7), vocab_size=50).collect()
+    a = top_terms(term_stats(rows.coalesce(1)), vocab_size=50).collect()
+    b = top_terms(term_stats(rows.repartition(7)), vocab_size=50).collect()
     assert sorted(a) == sorted(b)
     counts = [r["term_count"] for r in sorted(a, key=lambda r: r["term_index"])]
     assert counts == sorted(counts, reverse=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.text import terms
 from topicflow.operators.models import MODEL_NAMES, TopicModels, logistic_regression
-from topicflow.plans import modelling, outputs
+from topicflow.plans import learning, modelling, outputs
 from topicflow.plans.featurizing import naive_bayes_parameters
 from topicflow.plans.labelling import majority_baseline
 from topicflow.plans.training import Corpus, stop_word_list, training_run
@@ -37,7 +37,7 @@ def test_monthly_backtest(spark, small_dir, categories, stop_words):
     for r in Corpus.of(posts, categories, stop_words, keep=("posted_at",)).rows.where("posted_at is not null").select(
             F.date_format("posted_at", "yyyy-MM-01").alias("month"), "code", "terms").collect():
         months[dt.date.fromisoformat(r.month)].append((r.code, r.terms))
-    found = {r.month: r for r in modelling.monthly_backtest(spark, small_dir).collect()}
+    found = {r.month: r for r in learning.monthly_backtest(spark, small_dir).collect()}
     assert sorted(found) == sorted(months)[1:]
     earlier = []
     for month in sorted(months):
@@ -55,7 +55,7 @@ def test_backtest_without_earlier_terms_uses_the_most_frequent_topic(spark, cate
     make_posts(spark, rows).write.parquet(f"{tmp_path}/posts.parquet")
     categories.write.parquet(f"{tmp_path}/categories.parquet")
     stop_words.write.parquet(f"{tmp_path}/stop_words.parquet")
-    out = modelling.monthly_backtest(spark, str(tmp_path)).orderBy("month").collect()
+    out = learning.monthly_backtest(spark, str(tmp_path)).orderBy("month").collect()
     assert [(r.month.month, r.n_train, r.n_test) for r in out] == [(2, 3, 2), (4, 5, 1)]
     assert out[0].n_correct == 1
 

@@ -57,18 +57,17 @@ def term_stats(rows: DataFrame, terms_column: str = "terms") -> DataFrame:
             .agg(F.sum("e.count").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")))
 
 
-def fit_vocabulary(train: DataFrame, terms_column: str = "terms",
-                   vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
-    """The ``vocab_size`` most frequent training terms with their rank as ``term_index``.
+def top_terms(stats: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """The ``vocab_size`` most frequent terms of ``stats`` with their rank as ``term_index``.
 
     Columns: term, term_index, term_count, doc_freq.
     """
     if vocab_size <= 0:
         raise ValueError("vocab_size must be positive")
     order = [F.desc("term_count"), F.asc("term")]
-    path = fresh_path(train.sparkSession, "term-stats")
-    term_stats(train, terms_column).write.parquet(path)
-    stats = train.sparkSession.read.parquet(path)
+    path = fresh_path(stats.sparkSession, "term-stats")
+    stats.write.parquet(path)
+    stats = stats.sparkSession.read.parquet(path)
     # A few hundred levels of frequency tell which terms can't be among the top ones,
     # so that the final sort gets little more than ``vocab_size`` terms.
     levels = (stats.groupBy(F.floor(F.log2("term_count") * 8).alias("level"))
@@ -102,17 +101,21 @@ class Featurizer:
     def fit(cls, train: DataFrame, terms_column: str = "terms",
             vocab_size: int = DEFAULT_VOCAB_SIZE, n_docs: int | None = None) -> "Featurizer":
         """Fit on ``train`` (``n_docs`` is its row count, counted here when not given)."""
-        if vocab_size > DRIVER_VOCAB_MAX:
-            raise ValueError(f"vocab_size above {DRIVER_VOCAB_MAX} is not supported")
-        if n_docs is None:
-            n_docs = train.count()
+        n_docs = train.count() if n_docs is None else n_docs
         if n_docs == 0:
             raise ValueError("no training rows: cannot fit a vocabulary")
-        vocab = fit_vocabulary(train, terms_column, vocab_size)
+        return cls.of_stats(term_stats(train, terms_column), n_docs, vocab_size)
+
+    @classmethod
+    def of_stats(cls, stats: DataFrame, n_docs: int, vocab_size: int = DEFAULT_VOCAB_SIZE) -> "Featurizer":
+        """Fit on the ``term_stats`` of ``n_docs`` rows."""
+        if vocab_size > DRIVER_VOCAB_MAX:
+            raise ValueError(f"vocab_size above {DRIVER_VOCAB_MAX} is not supported")
+        spark, vocab = stats.sparkSession, top_terms(stats, vocab_size)
         # Written once and read from there, so later changes of the input can't reach it.
-        path = fresh_path(train.sparkSession, "vocabulary")
+        path = fresh_path(spark, "vocabulary")
         vocab.withColumn("idf", idf_column("doc_freq", n_docs)).write.parquet(path)
-        vocab = train.sparkSession.read.parquet(path)
+        vocab = spark.read.parquet(path)
         rows = vocab.orderBy("term_index").select("term", "idf").collect()
         if not rows:
             raise ValueError("the training rows hold no term: cannot fit a vocabulary")
@@ -128,6 +131,14 @@ class Featurizer:
         return cls(table, [r["term"] for r in rows], [float(r["idf"]) for r in rows],
                    n_docs, vocab_size)
 
+    def only(self, terms: DataFrame) -> "Featurizer":
+        """The same weights for the vocabulary terms that ``terms`` lists, numbered anew in the same order."""
+        rank = (F.row_number().over(Window.orderBy("term_index")) - 1).cast("int")
+        spark, path = self.table.sparkSession, fresh_path(self.table.sparkSession, "vocabulary")
+        kept = self.table.join(terms.select("term"), "term", "left_semi")
+        kept.withColumn("term_index", rank).select(*self.table.columns).write.parquet(path)
+        return Featurizer.from_table(spark.read.parquet(path), self.n_docs, self.vocab_size)
+
     @property
     def size(self) -> int:
         return len(self.terms)

@@ -9,7 +9,6 @@ pass computes every model's counts, which are then unpivoted.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import UNICODE, with_term_bag
-from topicflow.functions.time import utc_day
 from topicflow.operators.features import BROADCAST_VOCAB_MAX
 from topicflow.operators.models import MODEL_NAMES, NAIVE_BAYES, default_models
 from topicflow.operators.models import logistic_regression as regularised
@@ -378,14 +376,14 @@ def fold_sides(folds: int, buckets: int = 100) -> dict[int, Column]:
     return {k: F.when(F.col("bucket") < buckets, F.when(fold == k, TEST).otherwise(TRAIN)) for k in range(folds)}
 
 
-def _corpus(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> Corpus:
+def stored_corpus(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> Corpus:
     t = Tables(spark, tables_dir)
     return Corpus.of(t.posts, t.categories, t.stop_words, keep=keep).store()
 
 
 def cross_validated_accuracy(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
     """Accuracy of each model on each of ``folds`` bucket folds, refitting on the others."""
-    return holdout_counts(spark, _corpus(spark, tables_dir), fold_sides(folds)).select(
+    return holdout_counts(spark, stored_corpus(spark, tables_dir), fold_sides(folds)).select(
         "model", F.col("cut").alias("fold"), "n_test", "n_correct", "accuracy")
 
 
@@ -405,7 +403,7 @@ def model_selection(spark: SparkSession, tables_dir: str, candidates: Mapping[st
     bundle for scoring, and only then meets the test rows.
     """
     candidates = dict(candidates or candidate_models())
-    corpus, settings = _corpus(spark, tables_dir), RunSettings()
+    corpus, settings = stored_corpus(spark, tables_dir), RunSettings()
     counts = holdout_counts(spark, corpus, fold_sides(folds, settings.train_share), candidates)
     found = {r.model: r for r in counts.groupBy("model").agg(
         F.sum("n_test").alias("n_rows"), F.sum("n_correct").alias("n_correct")).collect()}
@@ -422,35 +420,6 @@ def model_selection(spark: SparkSession, tables_dir: str, candidates: Mapping[st
                                        "chosen boolean, test_accuracy double")
 
 
-def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each month after the first, how well Naive Bayes trained on all earlier posts labels it.
-
-    While the earlier posts hold no term, their most frequent topic is the
-    prediction. The driver sees one count per month and topic.
-    """
-    corpus = _corpus(spark, tables_dir, keep=("posted_at",))
-    month = F.trunc(utc_day("posted_at"), "month")
-    counted = (corpus.rows.where("posted_at is not null").groupBy(month.alias("month"), "code")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("terms")).alias("n_terms")).collect())
-    months = sorted({r.month for r in counted})
-    with_terms = [m for m in months if any(r.n_terms for r in counted if r.month < m)]
-    rows = []
-    for m in months[1:len(months) - len(with_terms)]:
-        earlier, own = Counter(), Counter({r.code: r.n for r in counted if r.month == m})
-        for r in counted:
-            earlier[r.code] += r.n * (r.month < m)
-        right = own[min(earlier, key=lambda code: (-earlier[code], code))]
-        rows.append((m, earlier.total(), own.total(), right, right / own.total()))
-    columns = "month date, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
-    by_priors = spark.createDataFrame(rows, columns)
-    if not with_terms:
-        return by_priors
-    sides = {m.year * 100 + m.month: F.when(month < F.lit(m), TRAIN).when(month == F.lit(m), TEST) for m in with_terms}
-    counts = holdout_counts(spark, corpus, sides, {NAIVE_BAYES: default_models()[NAIVE_BAYES]})
-    first_day = F.make_date(F.floor(F.col("cut") / 100).cast("int"), F.col("cut") % 100, F.lit(1))
-    return by_priors.union(counts.select(first_day.alias("month"), "n_train", "n_test", "n_correct", "accuracy"))
-
-
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows whose (non-empty) terms equal the terms of some training row."""
     run = _run(spark, tables_dir)
@@ -487,7 +456,7 @@ def account_label_noise(spark: SparkSession, tables_dir: str, folds: int = 5) ->
     Each row is predicted by a model fitted on the other folds, so neither it
     nor a copy of its caption vouches for its own label.
     """
-    corpus, out = _corpus(spark, tables_dir), fresh_path(spark, "label_noise")
+    corpus, out = stored_corpus(spark, tables_dir), fresh_path(spark, "label_noise")
     differs = F.col("naive_bayes_code") != F.col("code")
     for fold, side in fold_sides(folds).items():
         run = TrainingRun(corpus, side=side)

@@ -16,6 +16,7 @@ classifier iterates over them many times.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -44,9 +45,11 @@ from topicflow.sources.tables import Tables
 ID_COLUMNS = ("post_id", "account_id")
 # A stop-word list longer than this is not a stop-word list; refuse to inline it.
 MAX_STOP_WORDS = 100_000
-# Rows in one partition of the training vectors. The number of partitions follows from
-# the row count alone, so seeded learners see the same layout under any cluster setting.
+# Limits for one partition of the training vectors: its rows, and the bytes of the dense
+# copy (four for each row and term) that trees make of it. The number of partitions follows
+# from rows and terms alone, so seeded learners see the same layout under any cluster setting.
 ROWS_PER_PARTITION = 8_192
+TREE_PARTITION_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -155,8 +158,10 @@ class TrainingRun:
     def train_vectors(self) -> DataFrame:
         """Training rows as ``(class_index, features)``, persisted and laid out repeatably."""
         if self._train_vectors is None:
+            n_rows = self.featurizer.n_docs
+            tree_bytes = 4 * min(n_rows, self.settings.tree_rows) * self.featurizer.size
             parts = self.settings.train_partitions or math.ceil(
-                self.featurizer.n_docs / ROWS_PER_PARTITION)
+                max(n_rows / ROWS_PER_PARTITION, tree_bytes / TREE_PARTITION_BYTES))
             rows = (self.train.repartition(parts, *self.keys)
                     .sortWithinPartitions(*self.keys, "code"))
             vectors = self.featurizer.vectors(rows, "terms", "features")
@@ -188,6 +193,13 @@ class TrainingRun:
         return self.fit(names).predict_features(
             self.featurizer.vectors(rows), names, probabilities=probabilities)
 
+    def with_terms(self, terms: DataFrame) -> "TrainingRun":
+        """The same sides and unfitted models, with only those vocabulary terms that ``terms`` lists."""
+        run = copy.copy(self)
+        run.featurizer, run._train_vectors = self.featurizer.only(terms), None
+        run.bundle = replace(self.bundle, featurizer=run.featurizer, models={})
+        return run
+
     def release(self) -> None:
         if self._train_vectors is not None:
             self._train_vectors.unpersist()
