@@ -75,12 +75,13 @@ def test_model_selection(spark, small_dir, tmp_path):
 def test_training_on_captions_and_labels_alone(spark, small_dir, categories, stop_words, tmp_path):
     posts = spark.read.parquet(f"{small_dir}/posts.parquet").select("caption", "label")
     write_csv(posts, f"{tmp_path}/in")
-    train = lambda models: outputs.train_on_csv(spark, f"{tmp_path}/in", categories, stop_words, models, comparison_path=f"{tmp_path}/comparison")
+    train = lambda models: outputs.train_on_csv(spark, f"{tmp_path}/in", categories, stop_words, models,
+                                                comparison_path=f"{tmp_path}/{len(models)}-models")
     both = train({"smooth": NaiveBayes(smoothing=10.0), "ridge": logistic_regression(0.01)})
     assert both.columns == ["caption", "label_", "smooth_prediction", "ridge_prediction"]
     alone = train({"smooth": NaiveBayes(smoothing=10.0)})
     assert alone.exceptAll(both.drop("ridge_prediction")).isEmpty() and alone.count() == both.count() > 0
-    measured = spark.read.parquet(f"{tmp_path}/comparison/v00000001").collect()
+    measured = spark.read.parquet(f"{tmp_path}/2-models").collect()
     assert [r.model for r in measured] == ["smooth", "ridge"]
     assert all(r.accuracy > majority_baseline(spark, small_dir).first().accuracy for r in measured)
     with pytest.raises(ValueError, match="part of column names"):
