@@ -7,8 +7,9 @@ document are never looked at; where no jump is possible, a bucket names the
 few windows that end in that pair, and a comparison of the text itself
 confirms each occurrence. The words of every occurrence count as hit.
 
-The benchmark is the stated query set. It is searched in blocks of bounded
-size, so its tables always fit into a task, and no shuffle is needed.
+The benchmark is the stated query set. Its text is held once, as one buffer,
+and up to ``BLOCK_CHARS`` characters are searched for in a single pass over the
+documents, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm.text_buffers import (LOWER, by_slices, mixed, ragged, runs, span_hashes,
-                                        text_bytes)
+from topicflow.llm.text_buffers import LOWER, by_slices, mixed, ragged, runs, slices, span_hashes, text_bytes
 from topicflow.session import work_dir
 
 WINDOW_WORDS = 13
@@ -45,31 +45,26 @@ _OVERLAP = pa.struct([
     ("items", pa.list_(pa.string()))])
 
 
-def item_windows(text: str | None, size: int = WINDOW_WORDS) -> list[tuple[bytes, ...]]:
-    """The windows of one item; an item of fewer words than ``size`` is one window."""
-    words = _WORDS.findall((text or "").encode().translate(LOWER.tobytes()))
-    return [tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))] if words else []
+class ShiftTables:
+    """Wu-Manber tables for windows that all have the same number of words.
 
+    ``hashes`` has one hash for each word of the benchmark, and ``firsts``
+    the number of each window's first word, so windows that overlap share
+    their words.
+    """
 
-class ShiftTables:
-    """Wu-Manber tables for windows that all have the same number of words."""
-
-    def __init__(self, windows: list[tuple[bytes, ...]]):
-        self.windows, self.length = windows, len(windows[0])
-        self.block = min(2, self.length)
-        text = b"".join(w for window in windows for w in window)
-        ends = np.cumsum([len(w) for window in windows for w in window])
-        starts = np.r_[0, ends[:-1]]
-        self.hashes = span_hashes(np.frombuffer(text, np.uint8), starts, ends).reshape(-1, self.length)
-        widest = self.length - self.block + 1
-        self.bits = np.uint64(64 - min(24, int(8 * len(windows) * widest).bit_length()))
-        keys = np.stack([self._key(self.hashes[:, k + self.block - 1], self.hashes[:, k])
-                         for k in range(widest)])
-        self.shift = np.full(1 << (64 - int(self.bits)), widest, np.int32)
+    def __init__(self, hashes: np.ndarray, firsts: np.ndarray, length: int):
+        self.hashes, self.firsts, self.length = hashes, firsts, length
+        self.block = min(2, length)
+        widest = length - self.block + 1
+        self.bits = np.uint64(64 - min(24, int(8 * len(firsts) * widest).bit_length()))
+        self.shift = np.full(1 << (64 - int(self.bits)), widest, np.int8 if length < 128 else np.int32)
         for k in range(widest):
-            np.minimum.at(self.shift, keys[k], widest - 1 - k)
-        self.bucket = np.argsort(keys[-1], kind="stable")
-        self.first = np.searchsorted(keys[-1][self.bucket], np.arange(len(self.shift) + 1))
+            keys = self._key(hashes[firsts + k + self.block - 1], hashes[firsts + k])
+            # Later pairs allow smaller shifts, so each one overwrites those before.
+            self.shift[keys] = widest - 1 - k
+        self.bucket = np.argsort(keys, kind="stable").astype(np.int32)
+        self.first = np.searchsorted(keys[self.bucket], np.arange(len(self.shift) + 1)).astype(np.int32)
 
     def _key(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         pair = last if self.block == 1 else last * np.uint64(3) + before
@@ -93,29 +88,56 @@ class ShiftTables:
             going = at < stop
             at, stop = at[going], stop[going]
         last, key = (np.concatenate(x) for x in zip(*found, strict=True))
-        count = self.first[key + 1] - self.first[key]
+        count = (self.first[key + 1] - self.first[key]).astype(np.int64)
         window = self.bucket[ragged(self.first[key], count)]
         first = np.repeat(last, count) - self.length + 1
         same = row[first] == row[first + self.length - 1]
         for k in range(self.length):
             window, first = window[same], first[same]
-            same = hashes[first + k] == self.hashes[window, k]
+            same = hashes[first + k] == self.hashes[self.firsts[window] + k]
         return window[same], first[same]
 
 
 class ItemSearch:
-    """All windows of a block of benchmark items, ready to be searched for."""
+    """All windows of a block of benchmark items, ready to be searched for.
+
+    The items' text is kept once, as bytes with the places of its words; a
+    window is the number of its first word.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]], size: int):
-        owners: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-        for item, text in items:
-            for window in item_windows(text, size):
-                owners[window].add(item)
-        by_length = defaultdict(list)
-        for window in owners:
-            by_length[len(window)].append(window)
-        self.tables = [ShiftTables(x) for x in by_length.values()]
-        self.owners = owners
+        items = list(dict.fromkeys(items))
+        self.items = [item for item, _ in items]
+        text, starts, ends, hashes, counts, at = [], [], [], [], [], 0
+        for part in slices(pa.array([t for _, t in items], pa.large_string())):
+            data, offsets = text_bytes(part)
+            data = LOWER[data]
+            first, last = runs(_WORD[data], offsets)
+            hashes.append(span_hashes(data, first, last))
+            counts.append(np.diff(np.searchsorted(first, offsets)))
+            text.append(data)
+            starts.append((first + at).astype(np.int32))
+            ends.append((last + at).astype(np.int32))
+            at += len(data)
+        join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+        self.text, self.starts, self.ends = join(text, np.uint8), join(starts, np.int32), join(ends, np.int32)
+        hashes, counts = join(hashes, np.uint64), join(counts, np.int64)
+        n_windows = np.where(counts, np.maximum(1, counts - size + 1), 0)
+        firsts = ragged(np.cumsum(counts) - counts, n_windows)
+        owner = np.repeat(np.arange(len(counts)), n_windows).astype(np.int32)
+        lengths = np.minimum(counts, size)[owner]
+        #: For each window length its tables, and the items that have each window.
+        self.tables: list[tuple[ShiftTables, np.ndarray, np.ndarray]] = []
+        for length in np.unique(lengths).tolist():
+            own, items_of = firsts[lengths == length], owner[lengths == length]
+            mark = np.zeros(len(own), np.uint64)
+            for k in range(length):
+                mark = mixed(mark + hashes[own + k])
+            # Equal windows of many items are searched for once.
+            _, one, same = np.unique(mark, return_index=True, return_inverse=True)
+            order = np.argsort(same, kind="stable")
+            bounds = np.searchsorted(same[order], np.arange(len(one) + 1))
+            self.tables.append((ShiftTables(hashes, own[one].astype(np.int32), length), items_of[order], bounds))
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
@@ -126,13 +148,14 @@ class ItemSearch:
         hashes = span_hashes(data, starts, ends)
         hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         items: dict[int, set[str]] = defaultdict(set)
-        for tables in self.tables:
+        for tables, owners, bounds in self.tables:
             for w, first in zip(*tables.occurrences(hashes, row), strict=True):
-                window, last = tables.windows[w], first + tables.length
-                if tuple(_WORDS.findall(data[starts[first]:ends[last - 1]].tobytes())) == window:
+                one, last = tables.firsts[w], first + tables.length
+                window = self.text[self.starts[one]:self.ends[one + tables.length - 1]]
+                if _WORDS.findall(data[starts[first]:ends[last - 1]].tobytes()) == _WORDS.findall(window.tobytes()):
                     doc = int(row[first])
                     hits[doc].append((int(first - words[doc]), int(last - words[doc])))
-                    items[doc] |= self.owners[window]
+                    items[doc].update(self.items[k] for k in owners[bounds[w]:bounds[w + 1]])
         return pa.array([{"n_words": n, "hits": merged(hits[k]) if k in hits else [],
                           "items": sorted(items[k]) if k in items else []}
                          for k, n in enumerate(np.diff(words).tolist())], _OVERLAP)
