@@ -28,6 +28,8 @@ from topicflow.session import fresh_path
 
 #: Terms are looked for within so many characters before and after an entity.
 CONTEXT_CHARS = 60
+PAGE_CHARS = 1000
+RUN_MATCHES = 200
 MOST_DOUBT_BITS = 0.5
 
 # Possessive repeats, and no start inside a run of the same characters except
@@ -82,8 +84,17 @@ def located(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Co
             return F.struct(last.alias("at"), F.when(valid(x["value"]), F.concat(
                 F.coalesce(done["found"], F.array().cast(_SPAN)), span)).otherwise(done["found"]).alias("found"))
 
+        def run_step(done: Column, run: Column) -> Column:
+            first = F.struct(done["at"].alias("at"), F.lit(None).cast(_SPAN).alias("found"))
+            return let(F.aggregate(run, first, step), lambda own: F.struct(own["at"].alias("at"), F.when(
+                own["found"].isNull(), done["found"]).otherwise(F.concat(
+                    F.coalesce(done["found"], F.array().cast(_SPAN)), own["found"])).alias("found")))
+
         pairs = let(gaps, lambda g: F.transform(matches, lambda m, k: F.struct(g[k].alias("gap"), m.alias("value"))))
-        return F.aggregate(pairs, start, step, lambda done: done["found"])
+        # Adding to an array copies it, so spans are gathered in short runs first.
+        runs = let(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(RUN_MATCHES)),
+                                                lambda k: F.slice(p, k, RUN_MATCHES)))
+        return F.aggregate(runs, start, run_step, lambda done: done["found"])
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     found = let(matches, lambda m: F.when(F.size(m) > 0, places(m)))
@@ -99,18 +110,24 @@ def nearby_terms(text: Column, found: Column) -> Column:
     """Whole words around each entity, with their places in the text."""
     whole_word = rf"(?<=[^\p{{L}}]){TERM}(?=[^\p{{L}}])"
 
-    def around(padded: Column, span: Column) -> Column:
+    def cut(pages: Column, first: Column, size: Column) -> Column:
+        page = F.floor(first / PAGE_CHARS).cast("int")
+        return F.substring(F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit(""))),
+                           first % PAGE_CHARS + 1, size)
+
+    def around(pages: Column, span: Column) -> Column:
         # Places in the text; the padded text has one character more before them.
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(-1))
-        sides = ((first, F.substring(padded, first + 2, span["start"] - first)),
-                 (span["end"], F.substring(padded, span["end"] + 2, F.lit(CONTEXT_CHARS))))
+        sides = ((first, cut(pages, first + 1, span["start"] - first)),
+                 (span["end"], cut(pages, span["end"] + 1, F.lit(CONTEXT_CHARS))))
         return F.concat(*(F.transform(located(side, whole_word, lambda v: F.lit(True)), lambda t: F.struct(
             span["value"].alias("entity"), F.lower(t["value"]).alias("term"),
             (at + t["start"]).alias("start"), (at + t["end"]).alias("end"))) for at, side in sides))
 
     # With spaces around it, the text's first and last words have borders, but words that the context cuts have none.
-    return let(F.concat(F.lit(" "), text, F.lit(" ")), lambda padded: F.flatten(
-        F.transform(found, lambda span: around(padded, span))))
+    # Finding a place takes time in proportion to the text before it, so contexts are cut from short pages.
+    pages = F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), F.lit(0))
+    return let(pages, lambda pages: F.flatten(F.transform(found, lambda span: around(pages, span))))
 
 
 def revealing(meetings: DataFrame, documents: DataFrame) -> DataFrame:
