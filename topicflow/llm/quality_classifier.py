@@ -107,6 +107,15 @@ def train(labelled: DataFrame, most_texts: int = MOST_TRAINING_TEXTS) -> np.ndar
     return np.frombuffer(learnt[0].weights, "<f4") if learnt else np.zeros((1 << SLOT_BITS) + 1, np.float32)
 
 
+def drawn(labels: DataFrame, most_texts: int = MOST_TRAINING_TEXTS) -> DataFrame:
+    """About ``most_texts`` of the labels, picked by a hash of doc_id, so that only their texts are looked up.
+
+    A document with several labels counts as often as it has them.
+    """
+    share = min(1.0, most_texts / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+
+
 def scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
     slots, row = hashed_grams(texts)
     n = np.bincount(row, minlength=len(texts))
@@ -133,7 +142,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality is not null")
     learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("label"))
-    weights = train(documents.join(learnt, "doc_id"))
+    weights = train(documents.join(F.broadcast(drawn(learnt)), "doc_id"))
     score = scorer(spark.sparkContext.broadcast(weights))
     return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
