@@ -34,6 +34,8 @@ from topicflow.session import work_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+#: A fingerprint is frequent if more than one document in so many has it.
+FREQUENT = 1000
 SEED = 42
 #: The generator polynomial of the binary Golay code of length 23.
 _GENERATOR = 0b101011100011
@@ -158,7 +160,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     but never name them; a group of such rows alone has no component_id.
     """
     prints = fingerprinted(documents)
-    return prints.join(group_names(prints), "print").select("doc_id", "print", "component_id")
+    names = group_names(prints).checkpoint()
+    # Copies of one text would meet in one task. No more than FREQUENT fingerprints can be this frequent,
+    # so their names go to the documents instead.
+    least = prints.count() / FREQUENT
+    frequent = F.broadcast(prints.groupBy("print").count().where(F.col("count") > least).join(names, "print")
+                           .select("print", "component_id").checkpoint())
+    rare = prints.join(frequent, "print", "left_anti").join(names, "print")
+    return prints.join(frequent, "print").unionByName(rare).select("doc_id", "print", "component_id")
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
