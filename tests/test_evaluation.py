@@ -7,6 +7,8 @@ import pytest
 
 from topicflow.operators.models import MODEL_NAMES
 from topicflow.plans import modelling, outputs
+from topicflow.plans.labelling import quarantine_invalid_rows
+from topicflow.plans.training import training_run
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,43 @@ def test_agreement_counts_equal_names(spark, small_dir):
 def test_reloaded_bundle_scores_like_the_run(spark, small_dir):
     same = lambda df: Counter(map(tuple, df.collect()))
     assert same(outputs.model_bundle_save_load(spark, small_dir)) == same(outputs.classify_unlabeled(spark, small_dir))
+
+
+def test_decoded_predictions_are_each_models_own(spark, small_dir):
+    names = {r.code: r.name for r in spark.read.parquet(f"{small_dir}/categories.parquet").collect()}
+    expected = Counter((r.post_id, m, r[f"{m}_code"], names[r[f"{m}_code"]])
+                       for r in training_run(spark, small_dir).score_test().collect() for m in MODEL_NAMES)
+    assert Counter(tuple(r) for r in modelling.prediction_decode(spark, small_dir).collect()) == expected
+
+
+def test_unicode_comparison_counts_both_profiles(spark, small_dir):
+    plain = {r.model: r for r in modelling.model_comparison(spark, small_dir).collect()}
+    rows = modelling.train_and_evaluate_unicode(spark, small_dir).collect()
+    compared = modelling.model_comparison_unicode(spark, small_dir).collect()
+    assert {r.model for r in compared} == set(plain)
+    for r in compared:
+        assert (r.n_test, r.ascii_correct, r.ascii_accuracy) == (len(rows), plain[r.model].n_correct, plain[r.model].accuracy)
+        assert r.unicode_correct == sum(row[f"{r.model}_prediction"] == row.label_ for row in rows)
+
+
+def test_probabilities_belong_to_the_predicted_topic(spark, small_dir):
+    best, total = {}, Counter()
+    for r in modelling.naive_bayes_probabilities(spark, small_dir).collect():
+        total[r.post_id] += r.probability
+        best[r.post_id] = max(best.get(r.post_id, (0, "")), (r.probability, r.label_name))
+    new = Counter(r.post_id for r in spark.read.parquet(f"{small_dir}/new_posts.parquet").where("caption is not null").collect())
+    assert set(total) == set(new) and all(abs(total[k] - n) < 1e-9 for k, n in new.items())
+    names = training_run(spark, small_dir).codec.name_of
+    for r in modelling.predict(spark, small_dir).where("predicted_code is not null").collect():
+        if new[r.post_id] == 1:
+            assert best[r.post_id] == (r.probability, names(r.predicted_code))
+
+
+def test_quarantine_writes_each_row_to_one_table(spark, small_dir, tmp_path):
+    out = quarantine_invalid_rows(spark, small_dir, f"{tmp_path}/good", f"{tmp_path}/bad")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet")
+    good, bad = spark.read.parquet(f"{tmp_path}/good"), spark.read.parquet(f"{tmp_path}/bad")
+    assert sorted(map(str, good.union(bad.drop("reason")).collect())) == sorted(map(str, posts.collect()))
+    known = ["finans", "spor", "sanat", "teknoloji", "kişisel"]
+    assert {r.label for r in good.collect()} == set(known) and all(r.caption.strip() for r in good.collect())
+    assert out.where("reason is null").count() == good.count() and bad.where("reason is null").isEmpty()
