@@ -13,14 +13,20 @@ decoding are then plain projections with no join.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A label dictionary larger than this is not a dictionary; refuse to inline it.
 MAX_CATEGORIES = 10_000
+#: The characters with Unicode's White_Space property.
+WHITE_SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -106,3 +112,34 @@ class ClassIndex:
         idx = _col(index)
         arr = F.array(*[F.lit(c) for c in self.codes])
         return F.when(idx.isNotNull(), F.element_at(arr, idx.cast("int") + 1)).cast("int")
+
+
+def bare_form(text: str) -> str:
+    """The text without accents, upper case, dotless i and outer white space."""
+    letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+    return "".join(letters).lower().replace("ı", "i").strip(WHITE_SPACE)
+
+
+@F.pandas_udf(StringType())
+def _bare_forms(texts: pd.Series) -> pd.Series:
+    return texts.map({text: bare_form(text) for text in texts.dropna().unique()})
+
+
+def repaired_code(codec: LabelCodec, categories: DataFrame, label: Column | str) -> Column:
+    """The label's code, or that of the topic whose name or English name it misspells.
+
+    Only labels that fall to the fallback are looked at again, and only
+    accents, case and outer white space may differ. If two topics have the same
+    bare name, the smaller code counts.
+    """
+    spellings: dict[str, int] = {}
+    for row in sorted(categories.select("code", "name", "name_en").collect()):
+        for name in (row["name"], row["name_en"]):
+            if name is not None and row["code"] != codec.fallback_code:
+                spellings.setdefault(bare_form(name), row["code"])
+    code = codec.encode(label)
+    if not spellings:
+        return code
+    known = F.create_map(*[F.lit(x) for pair in spellings.items() for x in pair])
+    unknown = F.when(code == codec.fallback_code, _col(label))
+    return F.coalesce(F.try_element_at(known, _bare_forms(unknown)), code).cast("int")
