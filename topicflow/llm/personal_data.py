@@ -12,8 +12,13 @@ mutual information with it, taken from all texts:
 with N words in the corpus. Their difference is the doubt that is left,
 ``log(n(term) / n(entity, term))``. A term that leaves less than
 ``MOST_DOUBT_BITS`` is a ``term`` span wherever it stands near the entity.
-Entities seen only once are judged too: a word that stands nowhere else in the
-corpus leads to its one place, and so to the address or number beside it.
+
+A few meetings can be chance, since any misspelled word stands somewhere. So
+the share ``n(entity, term) / n(term)`` is smoothed by one more place, which
+counts as a meeting as far as the corpus speaks for it: where words that occur
+once stand near e-mail addresses much more often than other words do, they are
+names and the like, and one meeting is enough. Where they stand there no more
+often than other words, it takes three.
 """
 
 from __future__ import annotations
@@ -121,7 +126,7 @@ def nearby_terms(text: Column, found: Column) -> Column:
         sides = ((first, cut(pages, first + 1, span["start"] - first)),
                  (span["end"], cut(pages, span["end"] + 1, F.lit(CONTEXT_CHARS))))
         return F.concat(*(F.transform(located(side, whole_word, lambda v: F.lit(True)), lambda t: F.struct(
-            span["value"].alias("entity"), F.lower(t["value"]).alias("term"),
+            span["kind"].alias("kind"), span["value"].alias("entity"), F.lower(t["value"]).alias("term"),
             (at + t["start"]).alias("start"), (at + t["end"]).alias("end"))) for at, side in sides))
 
     # With spaces around it, the text's first and last words have borders, but words that the context cuts have none.
@@ -130,24 +135,48 @@ def nearby_terms(text: Column, found: Column) -> Column:
     return let(pages, lambda pages: F.flatten(F.transform(found, lambda span: around(pages, span))))
 
 
+def smoothed_share(prior: Column | float) -> Column:
+    """The share of a term's ``n`` places that are near the entity, with one more place that counts ``prior``."""
+    return (F.col("together") + prior) / (F.col("n") + 1)
+
+
+def surplus_of_rare_words(meetings: DataFrame, pairs: DataFrame, everywhere: DataFrame) -> dict[str, float]:
+    """For each kind, the share of single words near its entities that stand there by more than chance.
+
+    By chance, words that occur once are as frequent near entities as anywhere
+    else. A word near entities of several kinds counts for the first by name.
+    """
+    words, single_words = everywhere.agg(F.sum("n"), F.count_if(F.col("n") == 1)).first()
+    near = dict(meetings.groupBy("row", "start").agg(F.min("kind").alias("kind")).groupBy("kind").count().collect())
+    single = dict(pairs.where("n = 1").groupBy("kind").count().collect())
+    return {kind: max(0.0, 1 - near[kind] / words * single_words / n) for kind, n in single.items()}
+
+
 def revealing(meetings: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs of entity and term that leave too little doubt, judged over all texts.
 
     Of the entities around a term's only place, one is listed, which is enough to mark that place.
     """
+    spark = documents.sparkSession
     # An entity that is named twice around a word meets it once.
-    met = meetings.select("entity", "term", "row", "start").distinct()
-    often = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where("together > 1")
-    # Met once, a term leaves no doubt if that is its only place, and too much otherwise. Looking for such terms
+    met = meetings.select("kind", "entity", "term", "row", "start").distinct()
+    often = met.groupBy("kind", "entity", "term").agg(F.count("*").alias("together")).where("together > 1")
+    # Met once, a term leaves little doubt only if that is its only place. Looking for such terms
     # first keeps common words, which meet most entities once, out of the join.
-    once = (meetings.groupBy("term").agg(F.min("entity").alias("entity"), *(
+    once = (meetings.groupBy("term").agg(F.min(F.struct("kind", "entity")).alias("first"), *(
                 f(c).alias(f"{name}_{c}") for c in ("row", "start") for name, f in (("min", F.min), ("max", F.max))))
-            .where("min_row = max_row and min_start = max_start").select("entity", "term", F.lit(1).alias("together")))
-    pairs = often.unionByName(once)
-    everywhere = (documents.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-                  .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")))
-    return (pairs.join(everywhere, "term")
-            .where(F.log2(F.col("n") / F.col("together")) < MOST_DOUBT_BITS).select("entity", "term"))
+            .where("min_row = max_row and min_start = max_start").select("first.*", "term", F.lit(1).alias("together")))
+    counts, candidates = fresh_path(spark, "word-counts"), fresh_path(spark, "revealing-terms")
+    (documents.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
+     .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")).write.parquet(counts))
+    everywhere = spark.read.parquet(counts)
+    least = 2 ** -MOST_DOUBT_BITS
+    (often.unionByName(once).join(everywhere, "term").where(smoothed_share(1.0) > least).write.parquet(candidates))
+    pairs = spark.read.parquet(candidates)
+    prior = F.lit(0.0)
+    for kind, surplus in surplus_of_rare_words(meetings, pairs, everywhere).items():
+        prior = F.when(F.col("kind") == kind, surplus).otherwise(prior)
+    return pairs.where(smoothed_share(prior) > least).select("entity", "term")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -161,7 +190,11 @@ def personal_data(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     found = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .withColumns({kind: entities(text, kind) for kind in KINDS}))
-    known = F.concat(*KINDS)
+
+    def with_kind(kind: str) -> Column:
+        return F.transform(kind, lambda span: span.withField("kind", F.lit(kind)))
+
+    known = F.concat(*map(with_kind, KINDS))
     path = fresh_path(spark, "personal-data")
     (found.select("doc_id", F.monotonically_increasing_id().alias("row"), *KINDS,
                   F.when(F.size(known) > 0, nearby_terms(text, known)).alias("near")).write.parquet(path))
