@@ -42,6 +42,17 @@ def test_many_rules_and_ties(spark):
     assert judged(spark, urls[:1], [(None, "/", True)])[0][2] is None
 
 
+def test_odd_pages(spark, tmp_path):
+    rows = [(1, None), (1, "http://example.com/en/a"), (1, "http://example.com/en/a"), (None, "no scheme")]
+    pages = spark.createDataFrame(rows, "page_id long, url string").withColumn("host", F.lit("other"))
+    pages.write.parquet(f"{tmp_path}/all/pages.parquet")
+    blocked = (1, "example.com", "/en/a", "example.com/en/", "block")
+    got = [tuple(r) for r in page_verdicts(spark, f"{tmp_path}/all").collect()]
+    assert sorted(got, key=str) == sorted([(1, "", "", None, "allow"), blocked, blocked, (None, "", "", None, "allow")], key=str)
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert page_verdicts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_whole_table(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet").collect()
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in page_verdicts(spark, small_dir).collect()}

@@ -138,7 +138,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's quality score and predicted label, and whether it was held out from learning."""
+    """Every document's quality score and predicted label, and whether it was held out from learning.
+
+    Null and empty texts get the score of a text without words. Labels that
+    are null are left out, and a document with several labels is learnt once for each.
+    """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality is not null")
     learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("label"))

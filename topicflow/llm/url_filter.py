@@ -130,7 +130,11 @@ def rule_finder(rules: DataFrame) -> Callable[..., Column]:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's host and path, the rule that decides about it, and the verdict; pages without a rule are allowed."""
+    """Every page's host and path, the rule that decides about it, and the verdict.
+
+    Pages without a rule are allowed. That includes those whose url is null or
+    has no ``://``: their host and path are empty. Repeated pages are judged one by one.
+    """
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     find = rule_finder(spark.createDataFrame(PAGE_RULES, "host string, path string, blocked boolean"))
     found = F.col("found")

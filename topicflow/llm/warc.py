@@ -216,7 +216,11 @@ def read_pages(records: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page as read back from the archives that all pages were written to."""
+    """Every page as read back from the archives that all pages were written to.
+
+    A null html is an empty payload. Pages without an id come back without
+    one, and repeated ids as often as they occur.
+    """
     pages = with_originals(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     names = write_warcs(pages, fresh_path(spark, "warc"))
     return read_pages(read_records(spark, names))
