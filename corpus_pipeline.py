@@ -26,19 +26,19 @@ def new_name(documents: DataFrame) -> str:
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts have too few words to pass."""
     name = new_name(documents)
     found = judged(documents, name=name)
     return found.where(found[name]["kept"]).drop(name)
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; all texts without words are one group."""
     return one_of_each(documents)
 
 
 def keep_uncontaminated(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that do not hold benchmark text."""
+    """Documents that do not hold benchmark text; null and empty texts hold none."""
     name = new_name(documents)
     found = with_overlaps(documents, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), name)
     return found.where(~contaminated(found[name])).drop(name)
@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The token archive of the documents, as read back: where each one's ids lie."""
+    """The token archive of the documents, as read back: where each one's ids lie. A null text has only the end id."""
     return archive_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
