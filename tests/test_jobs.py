@@ -32,7 +32,7 @@ def test_evaluation_outputs_hold_the_evaluated_rows(spark, small_dir, tmp_path):
     assert Counter((r.post_id, r.caption) for r in evaluated.collect()) == Counter((r.post_id, r.caption) for r in test.collect())
     named = rows_of(modelling.naive_bayes(spark, small_dir).select("post_id", training_run(spark, small_dir).codec.decode("predicted_code")))
     assert rows_of(evaluated.select("post_id", "naive_bayes_prediction")) == named
-    assert rows_of(spark.read.parquet(f"{tmp_path}/comparison/v00000001")) == rows_of(modelling.model_comparison(spark, small_dir))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/comparison")) == rows_of(modelling.model_comparison(spark, small_dir))
 
 
 def test_scoring_output_holds_the_scored_posts(spark, small_dir):
