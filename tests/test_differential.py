@@ -47,6 +47,14 @@ def test_vocabulary_ignores_partitioning(spark, captions, stop_words):
     assert counts == sorted(counts, reverse=True)
 
 
+def test_term_stats_count_terms_and_rows(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],), (None,)], "terms array<string>")
+    stats = term_stats(rows)
+    assert sorted(map(tuple, stats.collect())) == [("a", 1, 1), ("b", 3, 2)]
+    # Functions applied to each list element are interpreted, which took most of the time.
+    assert "lambda" not in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_accuracy_matches_mllib_evaluator(spark):
     rows = [(float(i % 3), float((i * 7) % 3)) for i in range(50)]
     df = spark.createDataFrame(rows, "label double, prediction double")
