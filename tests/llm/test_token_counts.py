@@ -49,3 +49,8 @@ def test_whole_table(spark, small_dir, library):
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in document_tokens(spark, small_dir).collect()}
     for (doc, text), n in zip(docs, expected(library, [d.text for d in docs]), strict=True):
         assert got[doc] == (len(text.encode()), n, n > 1024)
+
+
+def test_white_space_at_the_end_of_a_text():
+    texts = ["\n\n", "1", "a  ", "", "b"]
+    assert COUNTER.counts(pa.array(texts)).tolist() == expected(LIBRARY, texts)

@@ -42,6 +42,8 @@ def distinct_pieces(texts: pa.Array, safe: np.ndarray) -> tuple[pa.Array, np.nda
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data), bool)
     cut[:-1] = WHITE_SPACE[data[:-1]] & safe[data[1:]]
+    # What follows a text's last character belongs to the next text.
+    cut[offsets[offsets > 0] - 1] = False
     cut[1:] |= _ALPHANUMERIC[data[:-1]] & _MARK[data[1:]]
     cut[offsets[offsets < len(data)]] = True
     places = np.flatnonzero(cut)
