@@ -7,7 +7,7 @@ import random
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
-from topicflow.operators.sparse_trees import can_grow, grown
+from topicflow.operators.sparse_trees import BLOCKS_PER_TASK, can_grow, grown, n_tasks
 from topicflow.plans.training import RunSettings, new_run
 
 
@@ -48,6 +48,11 @@ def test_rows_without_a_value_or_of_one_class_make_a_leaf(spark):
         assert model.numNodes == 1 and {r.prediction for r in model.transform(rows).collect()} == {expected}
 
 
+def test_small_blocks_share_tasks():
+    assert [n_tasks(blocks, 8) for blocks in (1, 8, 35, 64, 65)] == [1, 8, 8, 8, 16]
+    assert all(n_tasks(blocks, 12) * BLOCKS_PER_TASK >= blocks for blocks in range(1, 500))
+
+
 def test_other_settings_are_left_to_mllib():
     assert not can_grow(DecisionTreeClassifier(impurity="entropy"))
     assert not can_grow(RandomForestClassifier(subsamplingRate=0.5))
