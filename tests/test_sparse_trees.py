@@ -7,6 +7,7 @@ import random
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
+from topicflow.operators import sparse_trees
 from topicflow.operators.sparse_trees import BLOCKS_PER_TASK, can_grow, grown, n_tasks
 from topicflow.plans.training import RunSettings, new_run
 
@@ -40,6 +41,13 @@ def test_forest_learns_the_rule_and_can_be_saved(spark, tmp_path):
     assert [r.probability for r in loaded.collect()] == [r.probability for r in scored.collect()]
 
 
+def test_counts_may_be_passed_on_in_many_parcels(spark, monkeypatch):
+    rows, forest = _rows(spark), RandomForestClassifier(numTrees=5, maxDepth=4, seed=1)
+    trees = [t.toDebugString.split("\n", 1)[1] for t in grown(forest, rows).trees]
+    monkeypatch.setattr(sparse_trees, "COUNTS_AT_ONCE", 10)
+    assert [t.toDebugString.split("\n", 1)[1] for t in grown(forest, rows).trees] == trees
+
+
 def test_rows_without_a_value_or_of_one_class_make_a_leaf(spark):
     empty = spark.createDataFrame([(float(k % 2), Vectors.sparse(3, {})) for k in range(5)], ["label", "features"])
     alike = spark.createDataFrame([(1.0, Vectors.sparse(3, {k % 3: 1.0})) for k in range(5)], ["label", "features"])
