@@ -360,6 +360,7 @@ def holdout_counts(spark: SparkSession, corpus: Corpus, sides: Mapping[int, Colu
     def run_cut(number: int) -> None:
         run = TrainingRun(corpus, models=models, side=sides[number])
         try:
+            run.fit(at_once=1)
             comparison_of(run.score_test(), tuple(run.models)).select(
                 F.lit(number).alias("cut"), F.lit(run.featurizer.n_docs).cast("long").alias("n_train"), "*",
             ).write.parquet(f"{out}/{number}")
